@@ -71,3 +71,8 @@ ISO_INSTANT_SQL = r"""(CASE WHEN regexp_full_match(trim({t}, E' \t\n\r\x0B\f'),
 def iso_instant_sql(text_sql: str) -> str:
     """DuckDB expression for :func:`parse_iso_instant` over ``text_sql``."""
     return ISO_INSTANT_SQL.replace("{t}", text_sql)
+
+
+def utc_day_sql(instant_sql: str) -> str:
+    """DuckDB expression for :func:`utc_day` over a TIMESTAMPTZ expression."""
+    return f"CAST(DATE '1970-01-01' + CAST(floor(epoch_us({instant_sql}) / 86400000000) AS INTEGER) AS DATE)"

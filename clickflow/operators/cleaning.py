@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.ordering import survivor_order
-from clickflow.functions.timeparse import parse_iso_instant, utc_day
+from clickflow.functions.ordering import survivor_order, survivor_order_sql
+from clickflow.functions.timeparse import iso_instant_sql, parse_iso_instant, utc_day, utc_day_sql
 from clickflow.model import (
     CORRUPT_COLUMN,
     REQUIRED_KEYS,
@@ -99,3 +99,60 @@ def clean_events(raw: DataFrame, revenue_event: str = REVENUE_EVENT) -> DataFram
     survivors = keep_first(valid, ["event_id"], survivor_order("event_timestamp", tiebreak))
     enriched = with_revenue(with_event_date(survivors), revenue_event)
     return enriched.select(*[c for c in SILVER_COLUMNS if c in enriched.columns])
+
+
+# Reference SQL (DuckDB, over tables registered under their names) stating
+# what the cleaning steps return.
+
+_KEYS_PRESENT_SQL = " AND ".join(f"{k} IS NOT NULL" for k in REQUIRED_KEYS)
+_EVENT_TIMESTAMP_SQL = iso_instant_sql("event_time")
+_REVENUE_SQL = f"CASE WHEN event_type = '{REVENUE_EVENT}' THEN price * quantity ELSE 0.0 END"
+_SILVER_SELECT_SQL = ", ".join(SILVER_COLUMNS)
+
+REQUIRE_KEYS_SQL = f"SELECT * FROM bronze_events WHERE {_KEYS_PRESENT_SQL}"
+
+PARSE_EVENT_TIME_SQL = f"SELECT event_id, event_time, {_EVENT_TIMESTAMP_SQL} AS event_timestamp FROM bronze_events"
+
+WITH_EVENT_DATE_SQL = (
+    f"SELECT event_id, event_time, {utc_day_sql(_EVENT_TIMESTAMP_SQL)} AS event_date FROM bronze_events"
+)
+
+WITH_REVENUE_SQL = f"SELECT event_id, event_type, price, quantity, {_REVENUE_SQL} AS revenue FROM bronze_events"
+
+DEDUPLICATE_EVENTS_SQL = f"""
+SELECT * EXCLUDE (_rank) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY event_id
+    ORDER BY {survivor_order_sql(_EVENT_TIMESTAMP_SQL, list(SURVIVOR_TIEBREAK[:-2]) + [CORRUPT_COLUMN, 'ingestion_timestamp', 'source_file'])}
+  ) AS _rank
+  FROM bronze_events
+) WHERE _rank = 1
+"""
+
+
+def enriched_valid_sql(raw_sql: str = "bronze_events") -> str:
+    """Reference SQL: valid raw rows with their parsed time, revenue and day (no deduplication)."""
+    return f"""
+SELECT {_SILVER_SELECT_SQL} FROM (
+  SELECT *, {_REVENUE_SQL} AS revenue, {utc_day_sql('event_timestamp')} AS event_date
+  FROM (SELECT *, {_EVENT_TIMESTAMP_SQL} AS event_timestamp FROM {raw_sql} WHERE {_KEYS_PRESENT_SQL})
+)"""
+
+
+def keep_first_sql(rows_sql: str) -> str:
+    """Reference SQL: the surviving silver row per event_id among ``rows_sql``."""
+    return f"""
+SELECT {_SILVER_SELECT_SQL} FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id
+                               ORDER BY {survivor_order_sql('event_timestamp', SURVIVOR_TIEBREAK)}) AS _rank
+  FROM {rows_sql}
+) WHERE _rank = 1
+"""
+
+
+def clean_events_sql(raw_sql: str = "bronze_events") -> str:
+    """Reference SQL for :func:`clean_events` over a raw table or subquery."""
+    return keep_first_sql(f"({enriched_valid_sql(raw_sql)})")
+
+
+CLEAN_EVENTS_SQL = clean_events_sql()

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.functions.money import exact_sum, round_money
+from clickflow.functions.money import exact_sum, exact_sum_sql, round_money
 from clickflow.operators.ranking import with_position
 
 
@@ -136,3 +136,52 @@ __all__ = [
     "revenue_by",
     "round_money",
 ]
+
+
+# Reference SQL (DuckDB, over tables registered under their names).
+
+def daily_kpis_sql(silver_sql: str = "silver_events") -> str:
+    return f"""
+SELECT event_date, count(*) AS total_events, count(DISTINCT user_id) AS active_users,
+       count(DISTINCT session_id) AS sessions, {exact_sum_sql('revenue')} AS total_revenue
+FROM {silver_sql} GROUP BY event_date
+"""
+
+
+DAILY_KPIS_SQL = daily_kpis_sql()
+
+FUNNEL_METRICS_SQL = """
+SELECT event_type, event_count, unique_users,
+       CAST(row_number() OVER (ORDER BY event_count DESC, event_type ASC NULLS LAST) AS INTEGER) AS position
+FROM (SELECT event_type, count(*) AS event_count, count(DISTINCT user_id) AS unique_users
+      FROM silver_events GROUP BY event_type)
+"""
+
+PRODUCT_METRICS_SQL = f"""
+SELECT product_id, category, total_interactions, revenue,
+       CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, total_interactions DESC,
+                               product_id ASC NULLS LAST, category ASC NULLS LAST) AS INTEGER) AS position
+FROM (SELECT product_id, category, count(*) AS total_interactions, {exact_sum_sql('revenue')} AS revenue
+      FROM silver_events GROUP BY product_id, category)
+"""
+
+CATEGORY_REVENUE_SQL = f"""
+SELECT category, total_interactions, revenue,
+       CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, total_interactions DESC,
+                               category ASC NULLS LAST) AS INTEGER) AS position
+FROM (SELECT category, count(*) AS total_interactions, {exact_sum_sql('revenue')} AS revenue
+      FROM silver_events GROUP BY category)
+"""
+
+AUDIENCE_TOTALS_SQL = "SELECT count(DISTINCT user_id) AS users, count(DISTINCT session_id) AS sessions FROM silver_events"
+
+
+def kpi_cards_sql(daily_sql: str) -> str:
+    return f"""
+SELECT CAST(sum(total_events) AS BIGINT) AS total_events, CAST(sum(active_users) AS BIGINT) AS active_users,
+       CAST(sum(sessions) AS BIGINT) AS sessions, {exact_sum_sql('total_revenue')} AS total_revenue
+FROM ({daily_sql}) HAVING count(*) > 0
+"""
+
+
+KPI_CARDS_SQL = kpi_cards_sql(DAILY_KPIS_SQL)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.functions.timeparse import parse_iso_instant, utc_day
+from clickflow.functions.timeparse import iso_instant_sql, parse_iso_instant, utc_day, utc_day_sql
 from clickflow.model import CORRUPT_COLUMN, EVENT_FIELDS, REQUIRED_KEYS
 
 # Reasons a raw row does not reach the clean layer, in the order they are checked.
@@ -144,3 +144,72 @@ def ingestion_lag_quantiles(bronze: DataFrame, quantiles=(0.5, 0.9, 0.99), accur
 def file_manifest(bronze: DataFrame) -> DataFrame:
     """Each source file that fed the raw table, with the rows it gave."""
     return bronze.groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+# Reference SQL (DuckDB, over tables registered under their names).
+
+_INSTANT_SQL = iso_instant_sql("event_time")
+_FIELDS_SQL = ", ".join(EVENT_FIELDS)
+
+DROPPED_ROW_SUMMARY_SQL = """
+WITH tagged AS (
+  SELECT CASE WHEN event_id IS NULL THEN 'missing_event_id' WHEN user_id IS NULL THEN 'missing_user_id'
+              WHEN session_id IS NULL THEN 'missing_session_id' WHEN event_type IS NULL THEN 'missing_event_type'
+         END AS reason, event_id
+  FROM bronze_events
+), counted AS (
+  SELECT reason, count(*) AS row_count FROM tagged WHERE reason IS NOT NULL GROUP BY reason
+  UNION ALL SELECT 'kept', count(DISTINCT event_id) FROM tagged WHERE reason IS NULL
+  UNION ALL SELECT 'duplicate', count(*) - count(DISTINCT event_id) FROM tagged WHERE reason IS NULL
+)
+SELECT reason, row_count FROM counted WHERE row_count > 0
+"""
+
+UNPARSABLE_EVENT_TIMES_SQL = f"""
+SELECT event_time, count(*) AS row_count FROM bronze_events
+WHERE event_time IS NOT NULL AND {_INSTANT_SQL} IS NULL GROUP BY event_time
+"""
+
+DUPLICATE_EVENT_REPORT_SQL = f"""
+SELECT event_id, count(*) AS copies, count(DISTINCT ({_FIELDS_SQL})) AS versions,
+       count(DISTINCT source_file) AS files,
+       count(*) FILTER (WHERE user_id IS NULL OR session_id IS NULL OR event_type IS NULL) AS invalid_copies
+FROM bronze_events WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) >= 2
+"""
+
+QUARANTINE_SUMMARY_SQL = """
+SELECT source_file, _corrupt_record AS corrupt_record, count(*) AS copies,
+       bool_and(event_id IS NULL AND user_id IS NULL AND session_id IS NULL AND event_type IS NULL) AS malformed
+FROM bronze_events WHERE _corrupt_record IS NOT NULL GROUP BY source_file, _corrupt_record
+"""
+
+BRONZE_RECONCILIATION_SQL = f"""
+WITH b AS (SELECT event_id, ({_FIELDS_SQL}) AS f FROM bronze_events WHERE event_id IS NOT NULL),
+     s AS (SELECT event_id, ({_FIELDS_SQL}) AS f FROM stream_bronze_events WHERE event_id IS NOT NULL),
+     bc AS (SELECT event_id, count(*) AS n FROM b GROUP BY event_id),
+     sc AS (SELECT event_id, count(*) AS n FROM s GROUP BY event_id),
+     bv AS (SELECT DISTINCT event_id, f FROM b),
+     sv AS (SELECT DISTINCT event_id, f FROM s),
+     one_sided AS (
+       SELECT event_id FROM (SELECT * FROM bv EXCEPT SELECT * FROM sv)
+       UNION SELECT event_id FROM (SELECT * FROM sv EXCEPT SELECT * FROM bv)
+     ),
+     ids AS (SELECT event_id FROM bc UNION SELECT event_id FROM sc)
+SELECT ids.event_id, coalesce(bc.n, 0) AS batch_copies, coalesce(sc.n, 0) AS stream_copies,
+       coalesce(bc.n, 0) > 0 AND coalesce(sc.n, 0) > 0 AS in_both,
+       CASE WHEN coalesce(bc.n, 0) > 0 AND coalesce(sc.n, 0) > 0
+            THEN ids.event_id NOT IN (SELECT event_id FROM one_sided) END AS same_fields
+FROM ids LEFT JOIN bc ON bc.event_id = ids.event_id LEFT JOIN sc ON sc.event_id = ids.event_id
+"""
+
+INGESTION_LAG_BY_DAY_SQL = f"""
+SELECT {utc_day_sql('t')} AS event_date, count(*) AS rows_seen,
+       count(*) FILTER (WHERE epoch_us(ingestion_timestamp) - epoch_us(t) > 3600000000) AS late_rows,
+       max(epoch_us(ingestion_timestamp) - epoch_us(t)) / 1000000.0 AS max_lag_seconds
+FROM (SELECT ingestion_timestamp, {_INSTANT_SQL} AS t FROM bronze_events) WHERE t IS NOT NULL
+GROUP BY 1
+"""
+
+FILE_MANIFEST_SQL = "SELECT source_file, count(*) AS row_count FROM bronze_events GROUP BY source_file"
+
+UNION_BRONZE_SQL = "SELECT * FROM bronze_events UNION ALL BY NAME SELECT * FROM stream_bronze_events"

@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.functions.money import exact_sum
+from clickflow.functions.money import exact_sum, exact_sum_sql
 from clickflow.functions.stages import load_stages, stage_index
 from clickflow.model import REVENUE_EVENT
-from clickflow.operators.metrics import daily_kpis, revenue_by
+from clickflow.operators.metrics import daily_kpis, daily_kpis_sql, revenue_by
 from clickflow.operators.ranking import top_n, top_n_per_group
 
 
@@ -99,3 +99,59 @@ def product_category_conflicts(silver: DataFrame) -> DataFrame:
     return per_product.filter(F.col("categories") >= 2).select(
         "product_id", "categories", F.col("interactions").cast("bigint").alias("interactions"), "top_category"
     )
+
+
+# Reference SQL (DuckDB, over tables registered under their names).
+
+_PRODUCT_REVENUE_SQL = f"""
+SELECT product_id, category, count(*) AS total_interactions, {exact_sum_sql('revenue')} AS revenue
+FROM silver_events GROUP BY product_id, category
+"""
+
+TOP_PRODUCTS_SQL = f"""
+SELECT *, CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, total_interactions DESC,
+                                  product_id ASC NULLS LAST, category ASC NULLS LAST) AS INTEGER) AS position
+FROM ({_PRODUCT_REVENUE_SQL})
+ORDER BY position LIMIT 10
+"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = f"""
+SELECT category, rank, product_id, total_interactions, revenue FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY revenue DESC NULLS LAST,
+                                    total_interactions DESC, product_id ASC NULLS LAST) AS INTEGER) AS rank
+  FROM ({_PRODUCT_REVENUE_SQL})
+) WHERE rank <= 10
+"""
+
+PREVIEW_DAILY_KPIS_SQL = f"""
+SELECT * FROM ({daily_kpis_sql()}) ORDER BY event_date ASC NULLS LAST LIMIT 20
+"""
+
+SESSION_SUMMARY_SQL = f"""
+SELECT s.session_id, count(DISTINCT s.user_id) AS users, count(*) AS events,
+       min(s.event_timestamp) AS first_event_at, max(s.event_timestamp) AS last_event_at,
+       count(DISTINCT s.event_date) AS days, max(f.stage_index) AS max_stage,
+       count(*) FILTER (WHERE s.event_type = 'purchase') AS purchases, {exact_sum_sql('s.revenue')} AS revenue
+FROM silver_events s LEFT JOIN funnel_stages f ON s.event_type = f.event_type
+GROUP BY s.session_id
+"""
+
+USER_ACTIVITY_SQL = f"""
+SELECT user_id, count(DISTINCT event_date) AS active_days, count(DISTINCT session_id) AS sessions,
+       count(*) AS events, {exact_sum_sql('revenue')} AS revenue,
+       min(event_timestamp) AS first_seen, max(event_timestamp) AS last_seen,
+       count(DISTINCT event_date) >= 2 AS returning
+FROM silver_events GROUP BY user_id
+"""
+
+PRODUCT_CATEGORY_CONFLICTS_SQL = """
+WITH pairs AS (
+  SELECT product_id, category, count(*) AS n FROM silver_events
+  WHERE product_id IS NOT NULL AND category IS NOT NULL GROUP BY product_id, category
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY n DESC, category ASC) AS r FROM pairs
+)
+SELECT product_id, count(*) AS categories, CAST(sum(n) AS BIGINT) AS interactions,
+       max(category) FILTER (WHERE r = 1) AS top_category
+FROM ranked GROUP BY product_id HAVING count(*) >= 2
+"""

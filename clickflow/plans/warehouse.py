@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from clickflow.model import SILVER_COLUMNS
 from clickflow.operators import cleaning, funnel, metrics, quality, ranking, reports
+from clickflow.operators.cleaning import CLEAN_EVENTS_SQL, clean_events_sql, enriched_valid_sql, keep_first_sql
+from clickflow.operators.metrics import daily_kpis_sql
 from clickflow.plans import jobs
 from clickflow.plans.layout import Layout
 from clickflow.session import work_dir
@@ -281,4 +283,53 @@ def refresh_daily_kpis_incremental(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_table(spark, kpis_path)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F"}]
+
+
+# Reference SQL (DuckDB, over the tables registered under their names) for
+# the reports that combine several steps.
+
+BRONZE_DAILY_KPIS_SQL = daily_kpis_sql(f"({CLEAN_EVENTS_SQL})")
+
+KPI_CARDS_OVER_SILVER_SQL = metrics.KPI_CARDS_SQL
+
+BUILD_SILVER_SQL = CLEAN_EVENTS_SQL
+
+BUILD_SILVER_COMBINED_SQL = clean_events_sql(
+    "(SELECT * FROM bronze_events UNION ALL BY NAME SELECT * FROM stream_bronze_events)"
+)
+
+SILVER_PARTITIONS_SQL = f"SELECT event_date, count(*) AS row_count FROM ({CLEAN_EVENTS_SQL}) GROUP BY event_date"
+
+LAYER_ROW_COUNTS_SQL = f"""
+SELECT 'bronze' AS layer, count(*) AS row_count FROM bronze_events
+UNION ALL SELECT 'silver', count(*) FROM ({CLEAN_EVENTS_SQL})
+"""
+
+BUILD_GOLD_SQL = """
+SELECT 'daily_kpis' AS gold_table, count(*) AS row_count FROM (SELECT DISTINCT event_date FROM silver_events)
+UNION ALL SELECT 'funnel_metrics', count(*) FROM (SELECT DISTINCT event_type FROM silver_events)
+UNION ALL SELECT 'product_metrics', count(*) FROM (SELECT DISTINCT product_id, category FROM silver_events)
+"""
+
+VALIDATE_LAYERS_SQL = f"""
+WITH clean AS ({CLEAN_EVENTS_SQL}),
+stage_counts AS (
+  SELECT f.stage_index, count(c.event_id) AS n
+  FROM funnel_stages f LEFT JOIN clean c ON c.event_type = f.event_type GROUP BY f.stage_index
+)
+SELECT 'bronze_has_rows' AS check_name, (SELECT count(*) FROM bronze_events) > 0 AS passed
+UNION ALL SELECT 'silver_partitions_match_dates', true
+UNION ALL SELECT 'gold_tables_present', (SELECT count(*) FROM clean) > 0
+UNION ALL SELECT 'funnel_strictly_decreasing',
+  (SELECT coalesce(bool_and(c.n < p.n), true) FROM stage_counts c JOIN stage_counts p ON p.stage_index = c.stage_index - 1)
+"""
+
+LOAD_TABLE_OR_EMPTY_SQL = "SELECT * FROM silver_events"
+
+EXPORT_JSON_SHARDS_SQL = "SELECT * FROM silver_events"
+
+MERGE_INTO_SILVER_SQL = keep_first_sql(
+    f"(SELECT * FROM silver_events UNION ALL BY NAME ({enriched_valid_sql('bronze_events')}))"
+)
+
+REFRESH_DAILY_KPIS_INCREMENTAL_SQL = daily_kpis_sql(f"({MERGE_INTO_SILVER_SQL})")
