@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.model import SILVER_COLUMNS
+from clickflow.functions.ordering import survivor_order_sql
+from clickflow.model import SILVER_COLUMNS, SURVIVOR_TIEBREAK
 from clickflow.operators import cleaning, funnel, metrics, quality, ranking, reports
 from clickflow.operators.cleaning import CLEAN_EVENTS_SQL, clean_events_sql, enriched_valid_sql, keep_first_sql
 from clickflow.operators.metrics import daily_kpis_sql
@@ -333,3 +334,66 @@ MERGE_INTO_SILVER_SQL = keep_first_sql(
 )
 
 REFRESH_DAILY_KPIS_INCREMENTAL_SQL = daily_kpis_sql(f"({MERGE_INTO_SILVER_SQL})")
+
+
+# Streams over the stored tables: each reads a table as a stream, runs until
+# the available input is processed, and returns what its sink holds.
+
+def _stream_of(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stored table as a stream; a table stored as one file is read through its folder."""
+    import os
+
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    schema = tables.read_table(spark, path).schema
+    reader = spark.readStream.schema(schema)
+    if os.path.isfile(path.split(":", 1)[-1] if path.startswith("file:") else path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(os.path.dirname(path))
+    return reader.parquet(path)
+
+
+def stream_clean_events(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the streaming raw table as a stream into an append-only clean table."""
+    from clickflow.streaming import clean, ingest
+
+    base = work_dir(spark, "stream-clean")
+    cleaned = clean.stream_clean_events(_stream_of(spark, root, "stream_bronze_events"))
+    ingest.drain(ingest.append_stream(cleaned, f"{base}/silver", f"{base}/_checkpoint"))
+    return tables.read_table(spark, f"{base}/silver").select(*SILVER_COLUMNS)
+
+
+def stream_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Daily KPIs kept current from a stream of the clean table."""
+    from clickflow.streaming import aggregates
+
+    base = work_dir(spark, "stream-kpis")
+    rollup = aggregates.daily_rollup(_stream_of(spark, root, "silver_events"))
+    aggregates.maintain(rollup, f"{base}/changelog", f"{base}/_checkpoint")
+    latest = aggregates.latest_rollup(spark, f"{base}/changelog", aggregates.DAILY_ROLLUP_KEYS)
+    return aggregates.daily_kpis_from_rollup(latest)
+
+
+def stream_funnel_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per-type event counts and distinct users kept current from a stream of the clean table."""
+    from clickflow.streaming import aggregates
+
+    base = work_dir(spark, "stream-funnel")
+    rollup = aggregates.funnel_rollup(_stream_of(spark, root, "silver_events"))
+    aggregates.maintain(rollup, f"{base}/changelog", f"{base}/_checkpoint")
+    latest = aggregates.latest_rollup(spark, f"{base}/changelog", aggregates.FUNNEL_ROLLUP_KEYS)
+    return aggregates.funnel_counts_from_rollup(latest)
+
+
+STREAM_CLEAN_EVENTS_SQL = f"""
+SELECT {', '.join(SILVER_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingestion_timestamp ASC NULLS LAST,
+    {survivor_order_sql('event_timestamp', [c for c in SURVIVOR_TIEBREAK if c != 'ingestion_timestamp'])}) AS _rank
+  FROM ({enriched_valid_sql('stream_bronze_events')})
+) WHERE _rank = 1
+"""
+
+STREAM_DAILY_KPIS_SQL = metrics.DAILY_KPIS_SQL
+
+STREAM_FUNNEL_COUNTS_SQL = """
+SELECT event_type, count(*) AS event_count, count(DISTINCT user_id) AS unique_users
+FROM silver_events GROUP BY event_type
+"""
