@@ -23,31 +23,34 @@ ISO_INSTANT_PATTERN = (
     r"(Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))?$"
 )
 
-_CANONICAL_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def _trimmed(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+# White space removed around the text before parsing.
+_WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def parse_iso_instant(text: Column | str) -> Column:
-    """The instant the text denotes, as TIMESTAMP, or NULL when it is not valid."""
-    t = _trimmed(F.col(text) if isinstance(text, str) else text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, ISO_INSTANT_PATTERN, i)
-
-    zone = part(4)
-    canonical = F.concat(
-        part(1),
-        F.lit(" "),
-        F.when(part(2) == "", F.lit("00:00:00")).otherwise(part(2)),
-        F.lit("."),
-        F.rpad(part(3), 6, "0"),
-        F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone),
+    """The instant the text denotes, as TIMESTAMP, or NULL when it is not valid.
+
+    One regular-expression match validates the grammar; the text is then put
+    in canonical form (a time and an explicit offset are always present) and
+    read by Spark's built-in string-to-timestamp cast, which rejects
+    impossible dates and is far cheaper than a pattern-based parser.
+    """
+    t = F.btrim(F.col(text) if isinstance(text, str) else text, F.lit(_WHITE_SPACE))
+    after_date = F.substring(t, 11, 1)
+    has_time = (after_date == "T") | (after_date == " ")
+    has_zone = (F.length(t) > 10) & (
+        F.endswith(t, F.lit("Z")) | F.substring(t, -6, 1).isin("+", "-")
     )
-    return F.when(t.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT)))
+    canonical = (
+        F.when(F.length(t) == 10, F.concat(t, F.lit(" 00:00:00+00:00")))
+        .when(~has_time, F.concat(F.substring(t, 1, 10), F.lit(" 00:00:00"), F.substring(t, 11, 6)))
+        .when(has_zone, t)
+        .otherwise(F.concat(t, F.lit("+00:00")))
+    )
+    return F.when(t.rlike(ISO_INSTANT_PATTERN), canonical.try_cast("timestamp"))
 
 
 def utc_day(instant: Column | str) -> Column:

@@ -356,8 +356,8 @@ def stream_clean_events(spark: SparkSession, root: str) -> DataFrame:
     from clickflow.streaming import clean, ingest
 
     base = work_dir(spark, "stream-clean")
-    cleaned = clean.stream_clean_events(_stream_of(spark, root, "stream_bronze_events"))
-    ingest.drain(ingest.append_stream(cleaned, f"{base}/silver", f"{base}/_checkpoint"))
+    raw = _stream_of(spark, root, "stream_bronze_events")
+    ingest.drain(clean.stream_clean_events(raw, f"{base}/silver", f"{base}/_checkpoint"))
     return tables.read_table(spark, f"{base}/silver").select(*SILVER_COLUMNS)
 
 
