@@ -99,29 +99,45 @@ def merge_into_silver(spark: SparkSession, silver: str, batch: DataFrame, stagin
     """Upsert raw events into an existing silver table, rewriting only changed days.
 
     Candidates are the silver rows of the batch's event ids plus the batch's
-    clean rows; one survivor per event id wins by the usual order. Days that
-    gain, lose or change a row are rebuilt in ``staging`` and then swapped in
-    with a dynamic partition overwrite; all other day folders stay untouched.
-    Merging the same batch again changes nothing. Returns the affected days
-    (as a DataFrame read from staging) and the rows written.
+    clean rows; one survivor per event id wins by the usual order. Each
+    survivor is staged next to the row it replaces (one pass over silver and
+    the batch); days that gain, lose or change a row are rebuilt in
+    ``staging`` and swapped in with a dynamic partition overwrite, so all
+    other day folders stay untouched. Merging the same batch again changes
+    nothing. Returns the affected days (a DataFrame read from staging) and
+    the rows written.
     """
     current = tables.read_partitioned(spark, silver).select(*SILVER_COLUMNS)
     incoming = cleaning.clean_events(batch).select(*SILVER_COLUMNS)
-    ids = incoming.select("event_id")
-    matching = current.join(ids, "event_id", "left_semi")
+    matching = current.join(incoming.select("event_id"), "event_id", "left_semi")
     winners = cleaning.keep_first(
         matching.unionByName(incoming), ["event_id"], survivor_order("event_timestamp", SURVIVOR_TIEBREAK)
     )
-    changed = winners.exceptAll(matching).unionByName(matching.exceptAll(winners))
+    payload = [c for c in SILVER_COLUMNS if c != "event_id"]
+    old = matching.select("event_id", F.struct(*payload).alias("_old"))
+    pairs = winners.join(old, "event_id", "left").select(
+        *SILVER_COLUMNS,
+        (~F.coalesce(F.struct(*payload).eqNullSafe(F.col("_old")), F.lit(False))).alias("_changed"),
+        F.col("_old").isNotNull().alias("_replaces"),
+        F.col("_old.event_date").alias("_old_date"),
+    )
+    pairs_path = f"{staging}/pairs"
+    tables.write_table(pairs, pairs_path)
+    staged = tables.read_table(spark, pairs_path)
+
+    changed = staged.filter("_changed")
+    touched = changed.select("event_date").unionByName(
+        changed.filter("_replaces").select(F.col("_old_date").alias("event_date"))
+    ).distinct()
     days_path = f"{staging}/days"
-    tables.write_table(changed.select("event_date").distinct(), days_path)
+    tables.write_table(touched, days_path)
     days = tables.read_table(spark, days_path)
 
     def in_days(df: DataFrame) -> DataFrame:
         return df.join(days, df["event_date"].eqNullSafe(days["event_date"]), "left_semi")
 
-    kept = in_days(current).join(ids, "event_id", "left_anti")
-    rebuilt = kept.unionByName(in_days(winners))
+    kept = in_days(current).join(staged.select("event_id"), "event_id", "left_anti")
+    rebuilt = kept.unionByName(in_days(staged.select(*SILVER_COLUMNS)))
     rebuilt_path = f"{staging}/rebuilt"
     rows = tables.write_partitioned(rebuilt, rebuilt_path)
     if rows:
