@@ -101,7 +101,7 @@ def clean_events(raw: DataFrame, revenue_event: str = REVENUE_EVENT) -> DataFram
     return enriched.select(*[c for c in SILVER_COLUMNS if c in enriched.columns])
 
 
-# Reference SQL (DuckDB, over tables registered under their names) stating
+# SQL stating the expected result (DuckDB, over tables registered under their names) stating
 # what the cleaning steps return.
 
 _KEYS_PRESENT_SQL = " AND ".join(f"{k} IS NOT NULL" for k in REQUIRED_KEYS)
@@ -131,7 +131,7 @@ SELECT * EXCLUDE (_rank) FROM (
 
 
 def enriched_valid_sql(raw_sql: str = "bronze_events") -> str:
-    """Reference SQL: valid raw rows with their parsed time, revenue and day (no deduplication)."""
+    """SQL for DuckDB: valid raw rows with their parsed time, revenue and day (no deduplication)."""
     return f"""
 SELECT {_SILVER_SELECT_SQL} FROM (
   SELECT *, {_REVENUE_SQL} AS revenue, {utc_day_sql('event_timestamp')} AS event_date
@@ -140,7 +140,7 @@ SELECT {_SILVER_SELECT_SQL} FROM (
 
 
 def keep_first_sql(rows_sql: str) -> str:
-    """Reference SQL: the surviving silver row per event_id among ``rows_sql``."""
+    """SQL for DuckDB: the surviving silver row per event_id among ``rows_sql``."""
     return f"""
 SELECT {_SILVER_SELECT_SQL} FROM (
   SELECT *, row_number() OVER (PARTITION BY event_id
@@ -151,7 +151,7 @@ SELECT {_SILVER_SELECT_SQL} FROM (
 
 
 def clean_events_sql(raw_sql: str = "bronze_events") -> str:
-    """Reference SQL for :func:`clean_events` over a raw table or subquery."""
+    """SQL for DuckDB stating :func:`clean_events` over a raw table or subquery."""
     return keep_first_sql(f"({enriched_valid_sql(raw_sql)})")
 
 

@@ -138,7 +138,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB, over tables registered under their names).
+# SQL stating the expected result (DuckDB, over tables registered under their names).
 
 def daily_kpis_sql(silver_sql: str = "silver_events") -> str:
     return f"""

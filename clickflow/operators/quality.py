@@ -146,7 +146,7 @@ def file_manifest(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-# Reference SQL (DuckDB, over tables registered under their names).
+# SQL stating the expected result (DuckDB, over tables registered under their names).
 
 _INSTANT_SQL = iso_instant_sql("event_time")
 _FIELDS_SQL = ", ".join(EVENT_FIELDS)

@@ -101,7 +101,7 @@ def product_category_conflicts(silver: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over tables registered under their names).
+# SQL stating the expected result (DuckDB, over tables registered under their names).
 
 _PRODUCT_REVENUE_SQL = f"""
 SELECT product_id, category, count(*) AS total_interactions, {exact_sum_sql('revenue')} AS revenue

@@ -286,7 +286,7 @@ def refresh_daily_kpis_incremental(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, over the tables registered under their names) for
+# SQL stating the expected result (DuckDB, over the tables registered under their names) for
 # the reports that combine several steps.
 
 BRONZE_DAILY_KPIS_SQL = daily_kpis_sql(f"({CLEAN_EVENTS_SQL})")
