@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.functions.money import exact_sum, exact_sum_sql
+from clickflow.functions.money import as_money, exact_sum, exact_sum_sql, round_money
 from clickflow.functions.stages import load_stages, stage_index
 from clickflow.model import REVENUE_EVENT
 from clickflow.operators.metrics import daily_kpis, daily_kpis_sql, revenue_by
@@ -101,6 +101,43 @@ def product_category_conflicts(silver: DataFrame) -> DataFrame:
     )
 
 
+
+def cart_abandonment(silver: DataFrame, cart_event: str = "add_to_cart",
+                     revenue_event: str = REVENUE_EVENT) -> DataFrame:
+    """Per category (NULL one): carts started, carts bought, carts abandoned and their value.
+
+    A cart is a (session_id, category) pair with at least one ``add_to_cart``
+    row; it is bought when the same pair has a ``purchase`` row, else
+    abandoned. ``abandoned_value`` sums price x quantity of the add-to-cart
+    rows of abandoned carts, exactly, rounded to cents. Two aggregations, the
+    first per cart, each combined in its tasks before shuffling.
+    """
+    is_cart = F.col("event_type") == cart_event
+    per_cart = silver.groupBy("session_id", "category").agg(
+        F.count_if(is_cart).alias("_cart_rows"),
+        F.count_if(F.col("event_type") == revenue_event).alias("_purchases"),
+        F.sum(F.when(is_cart, as_money(F.col("price") * F.col("quantity")))).alias("_value"),
+    ).filter(F.col("_cart_rows") > 0)
+    abandoned = F.col("_purchases") == 0
+    per_category = per_cart.groupBy("category").agg(
+        F.count(F.lit(1)).alias("carts"),
+        F.count_if(~abandoned).alias("converted"),
+        F.count_if(abandoned).alias("abandoned"),
+        round_money(F.sum(F.when(abandoned, F.col("_value")))).alias("abandoned_value"),
+    )
+    return per_category.withColumn("abandonment_rate", F.col("abandoned") / F.col("carts"))
+
+
+def hourly_traffic(silver: DataFrame, revenue_event: str = REVENUE_EVENT) -> DataFrame:
+    """Per UTC hour of day (0-23, NULL for unknown times) and device: events, sessions, purchases, revenue."""
+    hour = F.pmod(F.floor(F.unix_micros("event_timestamp") / F.lit(3_600_000_000)), F.lit(24)).cast("int")
+    return silver.groupBy(hour.alias("hour"), "device").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.countDistinct("session_id").alias("sessions"),
+        F.count_if(F.col("event_type") == revenue_event).alias("purchases"),
+        exact_sum("revenue").alias("revenue"),
+    )
+
 # SQL stating the expected result (DuckDB, over tables registered under their names).
 
 _PRODUCT_REVENUE_SQL = f"""
@@ -155,3 +192,26 @@ SELECT product_id, count(*) AS categories, CAST(sum(n) AS BIGINT) AS interaction
        max(category) FILTER (WHERE r = 1) AS top_category
 FROM ranked GROUP BY product_id HAVING count(*) >= 2
 """
+
+CART_ABANDONMENT_SQL = """
+WITH carts AS (
+  SELECT session_id, category,
+         count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+         sum(CASE WHEN event_type = 'add_to_cart' AND isfinite(price * quantity)
+                  THEN CAST(price * quantity AS DECIMAL(28,6)) END) AS value
+  FROM silver_events GROUP BY session_id, category
+  HAVING count(*) FILTER (WHERE event_type = 'add_to_cart') > 0
+)
+SELECT category, count(*) AS carts, count(*) FILTER (WHERE purchases > 0) AS converted,
+       count(*) FILTER (WHERE purchases = 0) AS abandoned,
+       CAST(round(sum(value) FILTER (WHERE purchases = 0), 2) AS DOUBLE) AS abandoned_value,
+       count(*) FILTER (WHERE purchases = 0) / count(*) AS abandonment_rate
+FROM carts GROUP BY category
+"""
+
+HOURLY_TRAFFIC_SQL = f"""
+SELECT CAST((floor(epoch_us(event_timestamp) / 3600000000) % 24 + 24) % 24 AS INTEGER) AS hour, device,
+       count(*) AS events, count(DISTINCT session_id) AS sessions,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases, {exact_sum_sql('revenue')} AS revenue
+FROM silver_events GROUP BY 1, device
+"""

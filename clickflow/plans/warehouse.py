@@ -175,6 +175,14 @@ def product_category_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return reports.product_category_conflicts(_silver(spark, root))
 
 
+def cart_abandonment(spark: SparkSession, root: str) -> DataFrame:
+    return reports.cart_abandonment(_silver(spark, root))
+
+
+def hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
+    return reports.hourly_traffic(_silver(spark, root))
+
+
 def shuffle_events(spark: SparkSession, root: str) -> DataFrame:
     return ranking.shuffle_events(_silver(spark, root))
 
