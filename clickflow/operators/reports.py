@@ -13,6 +13,21 @@ from clickflow.operators.metrics import daily_kpis, daily_kpis_sql, revenue_by
 from clickflow.operators.ranking import top_n, top_n_per_group
 
 
+def funnel_by_volume(funnel: DataFrame) -> DataFrame:
+    """Event-type metrics sorted by volume, largest first; ties by type, NULL last."""
+    return funnel.orderBy(F.col("event_count").desc(), F.col("event_type").asc_nulls_last())
+
+
+def products_by_revenue(products: DataFrame) -> DataFrame:
+    """Product metrics by revenue then interactions, both descending with NULLs last; ties by keys."""
+    return products.orderBy(
+        F.col("revenue").desc_nulls_last(),
+        F.col("total_interactions").desc(),
+        F.col("product_id").asc_nulls_last(),
+        F.col("category").asc_nulls_last(),
+    )
+
+
 def top_products(silver: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` (product_id, category) pairs with the highest revenue, positions 1..n.
 

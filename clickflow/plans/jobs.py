@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickflow.functions.ordering import survivor_order
 from clickflow.functions.stages import load_stages
 from clickflow.model import RAW_SCHEMA, SILVER_COLUMNS, SURVIVOR_TIEBREAK
-from clickflow.operators import cleaning, metrics
+from clickflow.operators import cleaning, metrics, reports
 from clickflow.plans.layout import Layout
 from clickflow.sources import json_events, lineage, tables
 
@@ -65,8 +65,8 @@ def build_gold(spark: SparkSession, silver, gold_path) -> list[Written]:
     clean = tables.read_partitioned(spark, silver) if isinstance(silver, str) else silver
     outputs = {
         "daily_kpis": metrics.daily_kpis(clean),
-        "funnel_metrics": metrics.funnel_metrics(clean).orderBy("position"),
-        "product_metrics": metrics.product_metrics(clean).orderBy("position"),
+        "funnel_metrics": reports.funnel_by_volume(metrics.funnel_metrics(clean)),
+        "product_metrics": reports.products_by_revenue(metrics.product_metrics(clean)),
     }
     return [Written(name, gold_path(name), tables.write_table(df, gold_path(name))) for name, df in outputs.items()]
 
