@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.ordering import survivor_order
 from clickflow.functions.stages import load_stages
+from clickflow.functions.timeparse import utc_day
 from clickflow.model import RAW_SCHEMA, SILVER_COLUMNS, SURVIVOR_TIEBREAK
 from clickflow.operators import cleaning, metrics, reports
 from clickflow.plans.layout import Layout
@@ -175,13 +176,10 @@ def validate_layers(spark: SparkSession, bronze: DataFrame, layout: Layout, stag
     tables.write_partitioned(cleaning.clean_events(bronze), layout.silver)
     written = build_gold(spark, layout.silver, layout.gold)
 
+    # Every stored row must sit in the folder of its own UTC day (NULL day in the
+    # default folder); then the folders are exactly the days of the rows.
     stored = tables.read_partitioned(spark, layout.silver)
-    folders = partition_counts(spark, layout.silver).select("event_date")
-    expected = cleaning.clean_events(bronze).select("event_date").distinct()
-    mismatched = (
-        folders.join(expected, folders["event_date"].eqNullSafe(expected["event_date"]), "left_anti").count()
-        + expected.join(folders, expected["event_date"].eqNullSafe(folders["event_date"]), "left_anti").count()
-    )
+    mismatched = stored.filter(~F.col("event_date").eqNullSafe(utc_day("event_timestamp"))).limit(1).count()
     gold_ok = all(w.rows > 0 and tables.read_table(spark, w.path).limit(1).count() == 1 for w in written)
     counts = {
         r["event_type"]: r["n"]
