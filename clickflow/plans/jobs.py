@@ -11,6 +11,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 from clickflow.functions.ordering import survivor_order
@@ -144,9 +145,33 @@ def merge_into_silver(spark: SparkSession, silver: str, batch: DataFrame, stagin
     if rows:
         tables.write_partitioned(tables.read_partitioned(spark, rebuilt_path).select(*SILVER_COLUMNS), silver,
                                  dynamic=True)
+    _empty_days(spark, silver, days, rebuilt_path if rows else None, current.schema)
     return {"days": days, "rows": rows}
 
 
+# Hive's folder name for a NULL partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _empty_days(spark: SparkSession, silver: str, days: DataFrame, rebuilt: str | None, schema) -> None:
+    """Overwrite with zero rows every touched day that the merge left without rows.
+
+    A dynamic partition overwrite only replaces folders that receive rows, so
+    a day whose only events moved to other days is overwritten explicitly.
+    The list holds touched days only (at most a few per calendar day).
+    """
+    if rebuilt is None:
+        left = days
+    else:
+        kept_days = tables.read_partitioned(spark, rebuilt).select("event_date").distinct()
+        left = days.join(kept_days, days["event_date"].eqNullSafe(kept_days["event_date"]), "left_anti")
+    payload = [f for f in schema.fields if f.name != "event_date"]
+    empty = spark.createDataFrame([], StructType(payload))
+    for row in left.collect():
+        value = _NULL_PARTITION if row["event_date"] is None else row["event_date"].isoformat()
+        empty.write.mode("overwrite").parquet(f"{silver.rstrip('/')}/event_date={value}")
+
+
 def refresh_daily_kpis(spark: SparkSession, kpis: str, silver: str, days: DataFrame, staging: str) -> int:
     """Recompute the daily KPI rows of ``days`` only; other days are kept as written.
 

@@ -124,3 +124,30 @@ def test_lag_quantiles_are_within_rank_tolerance(spark):
         target = math.ceil(row["q"] * n)
         ranks = [i + 1 for i, v in enumerate(lags) if v == row["lag_seconds"]]
         assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_merge_empties_a_day_whose_only_event_moves(spark, scratch):
+    from tests.fixtures import event_line
+
+    silver_path = f"{scratch}/silver"
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    # Made-up events: e1 alone on 3 March, e2 on 1 March; the batch brings an
+    # earlier copy of e1 dated 1 March, which wins and empties 3 March.
+    with open(f"{landing}/a.json", "w") as out:
+        out.write(event_line(("e1", "u1", "s1", "2024-03-03T10:00:00Z", "page_view", "p1", "c1", 1.0, 1)) + "\n")
+        out.write(event_line(("e2", "u1", "s1", "2024-03-01T09:00:00Z", "page_view", "p1", "c1", 1.0, 1)) + "\n")
+    jobs.build_bronze(spark, landing, f"{scratch}/bronze")
+    jobs.build_silver(spark, f"{scratch}/bronze", silver_path)
+    batch_dir = f"{scratch}/batch"
+    os.makedirs(batch_dir)
+    with open(f"{batch_dir}/b.json", "w") as out:
+        out.write(event_line(("e1", "u1", "s1", "2024-03-01T08:00:00Z", "page_view", "p1", "c1", 1.0, 1)) + "\n")
+    jobs.build_bronze(spark, batch_dir, f"{scratch}/batch_bronze")
+    jobs.merge_into_silver(spark, silver_path, tables.read_table(spark, f"{scratch}/batch_bronze"),
+                           f"{scratch}/staging")
+    merged = tables.read_partitioned(spark, silver_path)
+    assert sorted((r["event_id"], str(r["event_date"])) for r in merged.collect()) == [
+        ("e1", "2024-03-01"), ("e2", "2024-03-01"),
+    ]
+    assert jobs.partition_counts(spark, silver_path).count() == 1
