@@ -13,13 +13,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every clickflow session wants: adaptive execution re-plans joins
-# and shuffle sizes at run time and splits skewed join partitions.
+# and shuffle sizes at run time and splits skewed join partitions; streaming
+# state (one entry per event id or rollup key) lives in RocksDB off the JVM
+# heap, with changelog checkpoints so each micro-batch uploads only changes.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -11,8 +11,8 @@ later is never emitted again and emitted rows are never retracted.
 Partial aggregation combines copies inside each task before the shuffle, so
 an id with very many copies costs one row per task. Emitted rows go to
 ``<sink>/batch_id=N``, replacing only that batch's folder: a retried batch
-rewrites its own output and never duplicates rows. For very many ids, use
-the RocksDB state store provider.
+rewrites its own output and never duplicates rows. Sessions from
+``clickflow.session.build_session`` keep that state in RocksDB.
 """
 
 from __future__ import annotations
