@@ -9,8 +9,9 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickflow.functions.ordering import survivor_order_sql
 from clickflow.model import SILVER_COLUMNS, SURVIVOR_TIEBREAK
@@ -21,6 +22,7 @@ from clickflow.plans import jobs
 from clickflow.plans.layout import Layout
 from clickflow.session import work_dir
 from clickflow.sources import tables
+from clickflow.streaming import aggregates, clean, ingest
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -349,8 +351,6 @@ REFRESH_DAILY_KPIS_INCREMENTAL_SQL = daily_kpis_sql(f"({MERGE_INTO_SILVER_SQL})"
 
 def _stream_of(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A stored table as a stream; a table stored as one file is read through its folder."""
-    import os
-
     path = f"{root.rstrip('/')}/{name}.parquet"
     schema = tables.read_table(spark, path).schema
     reader = spark.readStream.schema(schema)
@@ -361,8 +361,6 @@ def _stream_of(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def stream_clean_events(spark: SparkSession, root: str) -> DataFrame:
     """Clean the streaming raw table as a stream into an append-only clean table."""
-    from clickflow.streaming import clean, ingest
-
     base = work_dir(spark, "stream-clean")
     raw = _stream_of(spark, root, "stream_bronze_events")
     ingest.drain(clean.stream_clean_events(raw, f"{base}/silver", f"{base}/_checkpoint"))
@@ -371,8 +369,6 @@ def stream_clean_events(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Daily KPIs kept current from a stream of the clean table."""
-    from clickflow.streaming import aggregates
-
     base = work_dir(spark, "stream-kpis")
     rollup = aggregates.daily_rollup(_stream_of(spark, root, "silver_events"))
     aggregates.maintain(rollup, f"{base}/changelog", f"{base}/_checkpoint")
@@ -382,8 +378,6 @@ def stream_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_funnel_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per-type event counts and distinct users kept current from a stream of the clean table."""
-    from clickflow.streaming import aggregates
-
     base = work_dir(spark, "stream-funnel")
     rollup = aggregates.funnel_rollup(_stream_of(spark, root, "silver_events"))
     aggregates.maintain(rollup, f"{base}/changelog", f"{base}/_checkpoint")
