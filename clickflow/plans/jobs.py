@@ -135,11 +135,9 @@ def merge_into_silver(spark: SparkSession, silver: str, batch: DataFrame, stagin
     tables.write_table(touched, days_path)
     days = tables.read_table(spark, days_path)
 
-    def in_days(df: DataFrame) -> DataFrame:
-        return df.join(days, df["event_date"].eqNullSafe(days["event_date"]), "left_semi")
-
-    kept = in_days(current).join(staged.select("event_id"), "event_id", "left_anti")
-    rebuilt = kept.unionByName(in_days(staged.select(*SILVER_COLUMNS)))
+    in_days = day_filter(days)
+    kept = current.filter(in_days).join(staged.select("event_id"), "event_id", "left_anti")
+    rebuilt = kept.unionByName(staged.select(*SILVER_COLUMNS).filter(in_days))
     rebuilt_path = f"{staging}/rebuilt"
     rows = tables.write_partitioned(rebuilt, rebuilt_path)
     if rows:
@@ -149,6 +147,27 @@ def merge_into_silver(spark: SparkSession, silver: str, batch: DataFrame, stagin
     return {"days": days, "rows": rows}
 
 
+# Touched days are calendar days, so their list is small; a larger list means
+# the input is not what a merge expects.
+MAX_TOUCHED_DAYS = 100_000
+
+
+def day_filter(days: DataFrame):
+    """A never-NULL predicate on ``event_date`` for the listed days (NULL day when listed).
+
+    The days are collected (bounded by MAX_TOUCHED_DAYS) so the predicate is a
+    literal list that prunes partition folders before any file is opened.
+    """
+    values = [r["event_date"] for r in days.select("event_date").distinct().limit(MAX_TOUCHED_DAYS + 1).collect()]
+    if len(values) > MAX_TOUCHED_DAYS:
+        raise ValueError(f"more than {MAX_TOUCHED_DAYS} distinct days touched")
+    dates = [v for v in values if v is not None]
+    condition = F.col("event_date").isin(dates) if dates else F.lit(False)
+    if len(dates) < len(values):
+        condition = condition | F.col("event_date").isNull()
+    return F.coalesce(condition, F.lit(False))
+
+
 # Hive's folder name for a NULL partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -179,9 +198,9 @@ def refresh_daily_kpis(spark: SparkSession, kpis: str, silver: str, days: DataFr
     partitions); the small KPI table is rewritten through ``staging``.
     """
     old = tables.read_table(spark, kpis)
-    clean = tables.read_partitioned(spark, silver)
-    touched = clean.join(days, clean["event_date"].eqNullSafe(days["event_date"]), "left_semi")
-    kept = old.join(days, old["event_date"].eqNullSafe(days["event_date"]), "left_anti")
+    in_days = day_filter(days)
+    touched = tables.read_partitioned(spark, silver).filter(in_days)
+    kept = old.filter(~in_days)
     fresh = kept.unionByName(metrics.daily_kpis(touched))
     staged = f"{staging}/kpis-{uuid.uuid4().hex[:8]}"
     tables.write_table(fresh, staged)

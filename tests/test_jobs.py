@@ -151,3 +151,17 @@ def test_merge_empties_a_day_whose_only_event_moves(spark, scratch):
         ("e1", "2024-03-01"), ("e2", "2024-03-01"),
     ]
     assert jobs.partition_counts(spark, silver_path).count() == 1
+
+
+def test_day_filter_prunes_and_keeps_untouched_null_day(spark, scratch):
+    import datetime as dt
+
+    tables.write_partitioned(warehouse.table(spark, data_dir("sf0.01"), "silver_events"), f"{scratch}/s")
+    stored = tables.read_partitioned(spark, f"{scratch}/s")
+    days = spark.createDataFrame([(dt.date(2025, 12, 1),)], "event_date DATE")
+    chosen = stored.filter(jobs.day_filter(days))
+    assert {r["event_date"] for r in chosen.select("event_date").distinct().collect()} == {dt.date(2025, 12, 1)}
+    others = stored.filter(~jobs.day_filter(days))
+    assert others.filter("event_date IS NULL").count() == stored.filter("event_date IS NULL").count()
+    with_null = spark.createDataFrame([(None,)], "event_date DATE")
+    assert stored.filter(jobs.day_filter(with_null)).count() == stored.filter("event_date IS NULL").count()
