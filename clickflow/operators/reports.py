@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.money import as_money, exact_sum, exact_sum_sql, round_money
 from clickflow.functions.stages import load_stages, stage_index
+from clickflow.functions.timeparse import utc_day, utc_day_sql
 from clickflow.model import REVENUE_EVENT
 from clickflow.operators.metrics import daily_kpis, daily_kpis_sql, revenue_by
 from clickflow.operators.ranking import top_n, top_n_per_group
@@ -153,6 +154,35 @@ def hourly_traffic(silver: DataFrame, revenue_event: str = REVENUE_EVENT) -> Dat
         exact_sum("revenue").alias("revenue"),
     )
 
+
+def repeat_purchase_rate(silver: DataFrame, window_days: int = 30,
+                         revenue_event: str = REVENUE_EVENT) -> DataFrame:
+    """Per first-purchase week: buyers, buyers who bought again within ``window_days``, and the rate.
+
+    A buyer's first purchase is their earliest timed ``purchase`` row; they
+    repeat when another purchase follows strictly later but at most
+    ``window_days`` days after it. Weeks start on Monday (UTC). Only each
+    buyer's two earliest distinct purchase times are needed: a per-buyer limit
+    of two rows runs before the shuffle, so a very active buyer moves at most
+    two rows per task.
+    """
+    times = (
+        silver.filter((F.col("event_type") == revenue_event) & F.col("event_timestamp").isNotNull())
+        .select("user_id", F.col("event_timestamp").alias("_t"))
+        .distinct()
+    )
+    first_two = top_n_per_group(times, ["user_id"], [F.col("_t").asc()], 2, name="_n")
+    per_buyer = first_two.groupBy("user_id").agg(F.min("_t").alias("_first"), F.max("_t").alias("_second"),
+                                                  F.count(F.lit(1)).alias("_times"))
+    day = utc_day("_first")
+    week = F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)).cast("int"))
+    window = F.lit(window_days * 86_400_000_000)
+    repeated = (F.col("_times") == 2) & (F.unix_micros("_second") - F.unix_micros("_first") <= window)
+    return per_buyer.groupBy(week.alias("cohort_week")).agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(repeated).alias("repeat_buyers"),
+    ).withColumn("repeat_rate", F.col("repeat_buyers") / F.col("buyers"))
+
 # SQL stating the expected result (DuckDB, over tables registered under their names).
 
 _PRODUCT_REVENUE_SQL = f"""
@@ -230,3 +260,24 @@ SELECT CAST((floor(epoch_us(event_timestamp) / 3600000000) % 24 + 24) % 24 AS IN
        count(*) FILTER (WHERE event_type = 'purchase') AS purchases, {exact_sum_sql('revenue')} AS revenue
 FROM silver_events GROUP BY 1, device
 """
+
+REPEAT_PURCHASE_RATE_SQL = f"""
+WITH times AS (
+  SELECT DISTINCT user_id, event_timestamp AS t FROM silver_events
+  WHERE event_type = 'purchase' AND event_timestamp IS NOT NULL
+), buyers AS (
+  SELECT user_id, min(t) AS first_t,
+         min(t) FILTER (WHERE t > first_t_all) AS second_t
+  FROM (SELECT *, min(t) OVER (PARTITION BY user_id) AS first_t_all FROM times)
+  GROUP BY user_id
+), cohorts AS (
+  SELECT {utc_day_sql('first_t')} AS first_day, first_t, second_t FROM buyers
+)
+SELECT CAST(first_day - CAST((dayofweek(first_day) + 6) % 7 AS INTEGER) AS DATE) AS cohort_week,
+       count(*) AS buyers,
+       count(*) FILTER (WHERE second_t IS NOT NULL
+                        AND epoch_us(second_t) - epoch_us(first_t) <= 30 * 86400000000) AS repeat_buyers,
+       count(*) FILTER (WHERE second_t IS NOT NULL
+                        AND epoch_us(second_t) - epoch_us(first_t) <= 30 * 86400000000) / count(*) AS repeat_rate
+FROM cohorts GROUP BY 1
+"""

@@ -181,6 +181,10 @@ def cart_abandonment(spark: SparkSession, root: str) -> DataFrame:
     return reports.cart_abandonment(_silver(spark, root))
 
 
+def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    return reports.repeat_purchase_rate(_silver(spark, root))
+
+
 def hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
     return reports.hourly_traffic(_silver(spark, root))
 

@@ -69,3 +69,8 @@ def test_partition_filter_prunes_silver_days(spark, scratch):
     tables.write_partitioned(warehouse.table(spark, data_dir("sf0.001"), "silver_events"), scratch)
     df = tables.read_partitioned(spark, scratch).filter(F.col("event_date") == "2025-12-01")
     assert "PartitionFilters: [isnotnull(event_date" in explain(df)
+
+
+def test_repeat_purchases_limit_each_buyer_before_the_shuffle(spark):
+    plan = explain(reports.repeat_purchase_rate(warehouse.table(spark, data_dir("sf0.01"), "silver_events")))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
