@@ -183,6 +183,28 @@ def repeat_purchase_rate(silver: DataFrame, window_days: int = 30,
         F.count_if(repeated).alias("repeat_buyers"),
     ).withColumn("repeat_rate", F.col("repeat_buyers") / F.col("buyers"))
 
+
+def session_duration_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC day of a session's first event: sessions and approximate median, 90th and 99th
+    percentile of session length in seconds (last minus first timed event).
+
+    Session spans come from one aggregation per session; the quantiles from a
+    mergeable sketch per day (rank error at most n / ``accuracy``), so no
+    day's sessions are ever sorted in one task.
+    """
+    spans = silver.filter(F.col("event_timestamp").isNotNull()).groupBy("session_id").agg(
+        F.min("event_timestamp").alias("_first"), F.max("event_timestamp").alias("_last")
+    )
+    seconds = ((F.unix_micros("_last") - F.unix_micros("_first")) / F.lit(1_000_000.0)).alias("_seconds")
+    per_day = spans.select(utc_day("_first").alias("event_date"), seconds).groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.percentile_approx("_seconds", F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)), accuracy).alias("_q"),
+    )
+    return per_day.select(
+        "event_date", "sessions",
+        F.col("_q")[0].alias("p50_seconds"), F.col("_q")[1].alias("p90_seconds"), F.col("_q")[2].alias("p99_seconds"),
+    )
+
 # SQL stating the expected result (DuckDB, over tables registered under their names).
 
 _PRODUCT_REVENUE_SQL = f"""

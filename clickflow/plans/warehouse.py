@@ -185,6 +185,10 @@ def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
     return reports.repeat_purchase_rate(_silver(spark, root))
 
 
+def session_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return reports.session_duration_quantiles(_silver(spark, root))
+
+
 def hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
     return reports.hourly_traffic(_silver(spark, root))
 

@@ -165,3 +165,25 @@ def test_day_filter_prunes_and_keeps_untouched_null_day(spark, scratch):
     assert others.filter("event_date IS NULL").count() == stored.filter("event_date IS NULL").count()
     with_null = spark.createDataFrame([(None,)], "event_date DATE")
     assert stored.filter(jobs.day_filter(with_null)).count() == stored.filter("event_date IS NULL").count()
+
+
+def test_session_duration_quantiles_within_rank_tolerance(spark):
+    from clickflow.operators import reports
+
+    silver = warehouse.table(spark, data_dir("sf0.01"), "silver_events")
+    spans = {}
+    for r in silver.filter("event_timestamp IS NOT NULL").select("session_id", "event_timestamp").collect():
+        lo, hi = spans.get(r[0], (r[1], r[1]))
+        spans[r[0]] = (min(lo, r[1]), max(hi, r[1]))
+    by_day = {}
+    for lo, hi in spans.values():
+        day = lo.date()  # the test session runs in UTC
+        by_day.setdefault(day, []).append((hi - lo).total_seconds())
+    for row in reports.session_duration_quantiles(silver).collect():
+        values = sorted(by_day[row["event_date"]])
+        n = len(values)
+        assert row["sessions"] == n
+        for q, col in ((0.5, "p50_seconds"), (0.9, "p90_seconds"), (0.99, "p99_seconds")):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(values) if abs(v - row[col]) < 1e-6]
+            assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
