@@ -143,3 +143,36 @@ def test_gold_rerun_writes_the_same_tables(spark, lake):
     after = {name: sorted(map(tuple, tables.read_table(spark, layout.gold(name)).collect()), key=repr)
              for name in jobs.GOLD_TABLES}
     assert before == after
+
+
+def test_reader_keeps_one_row_per_line_and_nulls_wrong_types(spark, scratch):
+    from clickflow.sources.json_events import read_json_events
+
+    # Made-up lines: a number and an object for text fields, a text price, an
+    # array, a bare string, escaped and raw non-ASCII text, blank lines.
+    lines = [
+        '{"event_id": "a", "user_id": 123, "price": 1.5, "quantity": 2}',
+        '{"event_id": "b", "category": {"x": 1}, "device": "tablet"}',
+        '{"event_id": "c", "price": "1.5", "quantity": 3.0}',
+        '[{"event_id": "d"}, {"event_id": "e"}]',
+        '"just text"',
+        '{"event_id": "\\u00e9t\\u00e9", "country": "été", "note": "\\"user_id\\": 5"}',
+        "",
+        "   ",
+        '{"Event_ID": "f", "event_type": null}',
+    ]
+    with open(f"{scratch}/a.json", "w", encoding="utf-8") as out:
+        out.write("\n".join(lines) + "\n")
+    rows = {r["_corrupt_record"] or r["event_id"]: r for r in read_json_events(spark, scratch).collect()}
+    assert len(rows) == 7
+    a = rows[lines[0]]
+    assert a["event_id"] == "a" and a["user_id"] is None and a["price"] == 1.5 and a["quantity"] == 2
+    b = rows[lines[1]]
+    assert b["category"] is None and b["device"] == "tablet"
+    c = rows[lines[2]]
+    assert c["price"] is None and c["quantity"] is None and c["event_id"] == "c"
+    assert rows[lines[3]]["event_id"] is None and rows[lines[4]]["event_id"] is None
+    e = rows["été"]
+    assert e["country"] == "été" and e["_corrupt_record"] is None
+    f = [r for r in rows.values() if r["_corrupt_record"] is None and r["event_id"] is None]
+    assert len(f) == 1
