@@ -187,3 +187,13 @@ def test_session_duration_quantiles_within_rank_tolerance(spark):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if abs(v - row[col]) < 1e-6]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_export_writes_microsecond_times(spark, scratch):
+    import json
+    import re
+
+    silver = warehouse.table(spark, data_dir("sf0.001"), "silver_events")
+    tables.export_json_shards(silver, f"{scratch}/out")
+    record = json.loads(open(sorted(glob.glob(f"{scratch}/out/*.json"))[0]).readline())
+    assert re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}(Z|[+-]\d{2}:\d{2})", record["ingestion_timestamp"])
