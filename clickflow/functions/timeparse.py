@@ -30,15 +30,25 @@ _MICROS_PER_DAY = 86_400_000_000
 _WHITE_SPACE = " \t\n\r\f\u000b"
 
 
-def parse_iso_instant(text: Column | str) -> Column:
+def trim_text(text: Column | str) -> Column:
+    """The text without surrounding white space."""
+    return F.btrim(F.col(text) if isinstance(text, str) else text, F.lit(_WHITE_SPACE))
+
+
+def parse_iso_instant(text: Column | str, trimmed: bool = False) -> Column:
     """The instant the text denotes, as TIMESTAMP, or NULL when it is not valid.
 
     One regular-expression match validates the grammar; the text is then put
     in canonical form (a time and an explicit offset are always present) and
     read by Spark's built-in string-to-timestamp cast, which rejects
     impossible dates and is far cheaper than a pattern-based parser.
+
+    The trimmed text is referenced many times; ``trimmed=True`` says the text
+    was already trimmed (for example by :func:`trim_text` in an earlier
+    projection), which saves re-trimming at every reference.
     """
-    t = F.btrim(F.col(text) if isinstance(text, str) else text, F.lit(_WHITE_SPACE))
+    raw = F.col(text) if isinstance(text, str) else text
+    t = raw if trimmed else trim_text(raw)
     after_date = F.substring(t, 11, 1)
     has_time = (after_date == "T") | (after_date == " ")
     has_zone = (F.length(t) > 10) & (

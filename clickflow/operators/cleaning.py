@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.ordering import survivor_order, survivor_order_sql
-from clickflow.functions.timeparse import iso_instant_sql, parse_iso_instant, utc_day, utc_day_sql
+from clickflow.functions.timeparse import iso_instant_sql, parse_iso_instant, trim_text, utc_day, utc_day_sql
 from clickflow.model import (
     CORRUPT_COLUMN,
     REQUIRED_KEYS,
@@ -40,9 +40,17 @@ def require_keys(df: DataFrame, keys: Sequence[str] = REQUIRED_KEYS) -> DataFram
     return df if condition is None else df.filter(condition)
 
 
+_TRIMMED = "_trimmed_time"
+
+
 def parse_event_time(df: DataFrame, source: str = "event_time", target: str = "event_timestamp") -> DataFrame:
-    """Add the instant that ``event_time`` denotes; bad text gives NULL, rows are kept."""
-    return df.withColumn(target, parse_iso_instant(source))
+    """Add the instant that ``event_time`` denotes; bad text gives NULL, rows are kept.
+
+    The text is trimmed once in its own projection before the parse, which
+    refers to it many times.
+    """
+    trimmed = df.withColumn(_TRIMMED, trim_text(source))
+    return trimmed.withColumn(target, parse_iso_instant(_TRIMMED, trimmed=True)).drop(_TRIMMED)
 
 
 def with_event_date(df: DataFrame, source: str = "event_timestamp", target: str = "event_date") -> DataFrame:
@@ -84,7 +92,8 @@ def deduplicate_events(df: DataFrame, key: str = "event_id") -> DataFrame:
     if CORRUPT_COLUMN in df.columns:
         tiebreak.insert(tiebreak.index("ingestion_timestamp"), CORRUPT_COLUMN)
     tiebreak = [c for c in tiebreak if c in df.columns]
-    return keep_first(df, [key], survivor_order(parse_iso_instant("event_time"), tiebreak))
+    parsed = parse_event_time(df, target="_parsed_time")
+    return keep_first(parsed, [key], survivor_order("_parsed_time", tiebreak)).drop("_parsed_time")
 
 
 def clean_events(raw: DataFrame, revenue_event: str = REVENUE_EVENT) -> DataFrame:
