@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.functions.timeparse import iso_instant_sql, parse_iso_instant, utc_day, utc_day_sql
+from clickflow.functions.timeparse import iso_instant_sql, utc_day, utc_day_sql
 from clickflow.model import CORRUPT_COLUMN, EVENT_FIELDS, REQUIRED_KEYS
+from clickflow.operators.cleaning import parse_event_time
 
 # Reasons a raw row does not reach the clean layer, in the order they are checked.
 DROP_REASONS = tuple(f"missing_{key}" for key in REQUIRED_KEYS)
@@ -41,7 +42,8 @@ def dropped_row_summary(bronze: DataFrame) -> DataFrame:
 
 def unparsable_event_times(bronze: DataFrame) -> DataFrame:
     """Each distinct non-NULL event_time text that does not parse, with its row count."""
-    bad = bronze.filter(F.col("event_time").isNotNull() & parse_iso_instant("event_time").isNull())
+    parsed = parse_event_time(bronze.filter(F.col("event_time").isNotNull()), target="_instant")
+    bad = parsed.filter(F.col("_instant").isNull())
     return bad.groupBy("event_time").agg(F.count(F.lit(1)).alias("row_count"))
 
 
@@ -114,7 +116,7 @@ def _lag_micros() -> F.Column:
 
 def ingestion_lag_by_day(bronze: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per UTC event day: rows, rows ingested more than ``late_after_seconds`` late, max lag."""
-    timed = bronze.select("ingestion_timestamp", parse_iso_instant("event_time").alias("_instant")).filter(
+    timed = parse_event_time(bronze.select("ingestion_timestamp", "event_time"), target="_instant").filter(
         F.col("_instant").isNotNull()
     )
     lag = _lag_micros()
@@ -130,7 +132,7 @@ def ingestion_lag_quantiles(bronze: DataFrame, quantiles=(0.5, 0.9, 0.99), accur
 
     The rank error is at most n / ``accuracy``; each value is a lag from the data.
     """
-    timed = bronze.select("ingestion_timestamp", parse_iso_instant("event_time").alias("_instant")).filter(
+    timed = parse_event_time(bronze.select("ingestion_timestamp", "event_time"), target="_instant").filter(
         F.col("_instant").isNotNull()
     )
     lag = (_lag_micros() / F.lit(1_000_000.0)).alias("_lag")
