@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from clickflow.llm.ngrams import hashed_ngrams, slices, sums
 from clickflow.llm.tables import free_name, store
 
-GRAM, BITS = 3, 10
+GRAM, BITS = 3, 9
 SOURCES, LANGUAGES = 32, 16
 
 
@@ -148,8 +148,8 @@ def document_views(text: str = "text", source: str = "source", language: str = "
                     F.col(language).cast("string").alias("lang"))
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "quality", labelled_rows: int = 6_000,
-          unlabelled_rows: int = 6_000) -> QualityModel:
+def train(docs: DataFrame, labels: DataFrame, label: str = "quality", labelled_rows: int = 3_000,
+          unlabelled_rows: int = 3_000) -> QualityModel:
     """Co-train on a sample of documents, picked by a hash of doc_id: at most so many labelled and unlabelled ones."""
     order = lambda: (F.xxhash64("doc_id"), F.col("doc_id"))
     known = labels.filter(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.min(label).cast("int").alias("label"))
