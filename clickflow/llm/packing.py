@@ -169,7 +169,7 @@ def completions(counts: dict[int, int], gap: int, width: int, steps: int = 2_000
     return [chosen for room, chosen in dict.fromkeys(found) if not dominated(room, chosen)][:width] or [()]
 
 
-def complete_bins(counts: dict[int, int], capacity: int, nodes: int = 3_000, width: int = 3) -> Plan:
+def complete_bins(counts: dict[int, int], capacity: int, nodes: int = 400, width: int = 3) -> Plan:
     """A plan of as few sequences as the search finds; best-fit plans are the ones to beat.
 
     Each step takes the largest piece left and tries the undominated fillings around it,
