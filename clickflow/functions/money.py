@@ -4,7 +4,8 @@ Revenue is stored as DOUBLE, but summing doubles makes the total depend on
 the order in which partitions are combined. Each value is therefore taken as
 DECIMAL(28,6), summed exactly, rounded half up to cents and returned as
 DOUBLE. NULL, NaN and infinite values are skipped; a group with no usable
-value sums to NULL.
+value sums to NULL. A finite value too large for the type is an error, never
+left out of a sum.
 """
 
 from __future__ import annotations
@@ -17,9 +18,11 @@ MONEY_TYPE = T.DecimalType(28, 6)
 
 
 def as_money(value: Column | str) -> Column:
-    """The value as an exact decimal; NaN, infinity and overflow give NULL."""
+    """The value as an exact decimal; NaN and infinity give NULL, a finite value that does not fit is an error."""
     c = F.col(value) if isinstance(value, str) else value
-    return c.try_cast(MONEY_TYPE)
+    finite = F.abs(c.cast("double")) < float("inf")
+    too_large = F.raise_error(F.concat(F.lit("amount too large to sum exactly: "), c.cast("string")))
+    return F.when(finite, F.coalesce(c.try_cast(MONEY_TYPE), too_large.cast(MONEY_TYPE)))
 
 
 def round_money(total: Column) -> Column:
