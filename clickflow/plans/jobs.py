@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
@@ -67,8 +67,8 @@ def build_gold(spark: SparkSession, silver, gold_path) -> list[Written]:
     clean = tables.read_partitioned(spark, silver) if isinstance(silver, str) else silver
     outputs = {
         "daily_kpis": metrics.daily_kpis(clean),
-        "funnel_metrics": reports.funnel_by_volume(metrics.funnel_metrics(clean)),
-        "product_metrics": reports.products_by_revenue(metrics.product_metrics(clean)),
+        "funnel_metrics": reports.funnel_by_volume(metrics.funnel_metrics(clean, ordered=False)),
+        "product_metrics": reports.products_by_revenue(metrics.product_metrics(clean, ordered=False)),
     }
     return [Written(name, gold_path(name), tables.write_table(df, gold_path(name))) for name, df in outputs.items()]
 
@@ -100,44 +100,35 @@ def partition_counts(spark: SparkSession, silver: str) -> DataFrame:
 def merge_into_silver(spark: SparkSession, silver: str, batch: DataFrame, staging: str) -> dict:
     """Upsert raw events into an existing silver table, rewriting only changed days.
 
-    Candidates are the silver rows of the batch's event ids plus the batch's
-    clean rows; one survivor per event id wins by the usual order. Each
-    survivor is staged next to the row it replaces (one pass over silver and
-    the batch); days that gain, lose or change a row are rebuilt in
+    The batch is cleaned once and stacked with the silver rows of its event
+    ids; one window ranks the rows of each event id by the usual order, present rows first
+    among equals. Days where a present row loses or a new row wins are rebuilt in
     ``staging`` and swapped in with a dynamic partition overwrite, so all
     other day folders stay untouched. Merging the same batch again changes
-    nothing. Returns the affected days (a DataFrame read from staging) and
-    the rows written.
+    nothing, and completes a merge that stopped half-way: an event left in two days
+    loses one of its rows. Returns the affected days (a DataFrame read from
+    staging) and the rows written.
     """
     current = tables.read_partitioned(spark, silver).select(*SILVER_COLUMNS)
-    incoming = cleaning.clean_events(batch).select(*SILVER_COLUMNS)
-    matching = current.join(incoming.select("event_id"), "event_id", "left_semi")
-    winners = cleaning.keep_first(
-        matching.unionByName(incoming), ["event_id"], survivor_order("event_timestamp", SURVIVOR_TIEBREAK)
-    )
-    payload = [c for c in SILVER_COLUMNS if c != "event_id"]
-    old = matching.select("event_id", F.struct(*payload).alias("_old"))
-    pairs = winners.join(old, "event_id", "left").select(
-        *SILVER_COLUMNS,
-        (~F.coalesce(F.struct(*payload).eqNullSafe(F.col("_old")), F.lit(False))).alias("_changed"),
-        F.col("_old").isNotNull().alias("_replaces"),
-        F.col("_old.event_date").alias("_old_date"),
-    )
-    pairs_path = f"{staging}/pairs"
-    tables.write_table(pairs, pairs_path)
-    staged = tables.read_table(spark, pairs_path)
-
-    changed = staged.filter("_changed")
-    touched = changed.select("event_date").unionByName(
-        changed.filter("_replaces").select(F.col("_old_date").alias("event_date"))
-    ).distinct()
+    batch_path = f"{staging}/batch"
+    tables.write_table(cleaning.clean_events(batch).select(*SILVER_COLUMNS), batch_path)
+    incoming = tables.read_table(spark, batch_path)
+    present = current.join(incoming.select("event_id"), "event_id", "left_semi").withColumn("_new", F.lit(False))
+    order = [*survivor_order("event_timestamp", SURVIVOR_TIEBREAK), F.col("_new")]
+    ranked = present.unionByName(incoming.withColumn("_new", F.lit(True))).withColumn(
+        "_wins", F.row_number().over(Window.partitionBy("event_id").orderBy(*order)) == 1)
+    ranked_path = f"{staging}/ranked"
+    tables.write_table(ranked, ranked_path)
+    staged = tables.read_table(spark, ranked_path)
+
+    touched = staged.filter(F.col("_wins") == F.col("_new")).select("event_date").distinct()
     days_path = f"{staging}/days"
     tables.write_table(touched, days_path)
     days = tables.read_table(spark, days_path)
 
     in_days = day_filter(days)
     kept = current.filter(in_days).join(staged.select("event_id"), "event_id", "left_anti")
-    rebuilt = kept.unionByName(staged.select(*SILVER_COLUMNS).filter(in_days))
+    rebuilt = kept.unionByName(staged.filter("_wins").select(*SILVER_COLUMNS).filter(in_days))
     rebuilt_path = f"{staging}/rebuilt"
     rows = tables.write_partitioned(rebuilt, rebuilt_path)
     if rows:
@@ -147,20 +138,13 @@ def merge_into_silver(spark: SparkSession, silver: str, batch: DataFrame, stagin
     return {"days": days, "rows": rows}
 
 
-# Touched days are calendar days, so their list is small; a larger list means
-# the input is not what a merge expects.
-MAX_TOUCHED_DAYS = 100_000
-
-
 def day_filter(days: DataFrame):
     """A never-NULL predicate on ``event_date`` for the listed days (NULL day when listed).
 
-    The days are collected (bounded by MAX_TOUCHED_DAYS) so the predicate is a
-    literal list that prunes partition folders before any file is opened.
+    The days are collected, one value per day folder touched, so the predicate
+    is a literal list that prunes partition folders before any file is opened.
     """
-    values = [r["event_date"] for r in days.select("event_date").distinct().limit(MAX_TOUCHED_DAYS + 1).collect()]
-    if len(values) > MAX_TOUCHED_DAYS:
-        raise ValueError(f"more than {MAX_TOUCHED_DAYS} distinct days touched")
+    values = [r["event_date"] for r in days.select("event_date").distinct().collect()]
     dates = [v for v in values if v is not None]
     condition = F.col("event_date").isin(dates) if dates else F.lit(False)
     if len(dates) < len(values):
