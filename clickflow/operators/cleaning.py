@@ -96,14 +96,14 @@ def deduplicate_events(df: DataFrame, key: str = "event_id") -> DataFrame:
     return keep_first(parsed, [key], survivor_order("_parsed_time", tiebreak)).drop("_parsed_time")
 
 
-def clean_events(raw: DataFrame, revenue_event: str = REVENUE_EVENT) -> DataFrame:
-    """The silver rows of raw events: valid, one per event_id, enriched.
+def clean_events(raw: DataFrame, revenue_event: str = REVENUE_EVENT, keys: Sequence[str] = REQUIRED_KEYS) -> DataFrame:
+    """The silver rows of raw events: those with all ``keys``, one per event_id, enriched.
 
     Columns: the survivor's event fields and lineage, then ``event_timestamp``,
     ``revenue`` and ``event_date``. Cleaning clean rows again returns them
     unchanged.
     """
-    valid = parse_event_time(require_keys(raw))
+    valid = parse_event_time(require_keys(raw, keys))
     tiebreak = [c for c in SURVIVOR_TIEBREAK if c in valid.columns]
     survivors = keep_first(valid, ["event_id"], survivor_order("event_timestamp", tiebreak))
     enriched = with_revenue(with_event_date(survivors), revenue_event)
@@ -113,12 +113,16 @@ def clean_events(raw: DataFrame, revenue_event: str = REVENUE_EVENT) -> DataFram
 # SQL stating the expected result (DuckDB, over tables registered under their names) stating
 # what the cleaning steps return.
 
-_KEYS_PRESENT_SQL = " AND ".join(f"{k} IS NOT NULL" for k in REQUIRED_KEYS)
+
+def keys_present_sql(keys: Sequence[str] = REQUIRED_KEYS) -> str:
+    return " AND ".join(["true", *(f"{k} IS NOT NULL" for k in keys)])
+
+
 _EVENT_TIMESTAMP_SQL = iso_instant_sql("event_time")
 _REVENUE_SQL = f"CASE WHEN event_type = '{REVENUE_EVENT}' THEN price * quantity ELSE 0.0 END"
 _SILVER_SELECT_SQL = ", ".join(SILVER_COLUMNS)
 
-REQUIRE_KEYS_SQL = f"SELECT * FROM bronze_events WHERE {_KEYS_PRESENT_SQL}"
+REQUIRE_KEYS_SQL = f"SELECT * FROM bronze_events WHERE {keys_present_sql()}"
 
 PARSE_EVENT_TIME_SQL = f"SELECT event_id, event_time, {_EVENT_TIMESTAMP_SQL} AS event_timestamp FROM bronze_events"
 
@@ -139,12 +143,12 @@ SELECT * EXCLUDE (_rank) FROM (
 """
 
 
-def enriched_valid_sql(raw_sql: str = "bronze_events") -> str:
+def enriched_valid_sql(raw_sql: str = "bronze_events", keys: Sequence[str] = REQUIRED_KEYS) -> str:
     """SQL for DuckDB: valid raw rows with their parsed time, revenue and day (no deduplication)."""
     return f"""
 SELECT {_SILVER_SELECT_SQL} FROM (
   SELECT *, {_REVENUE_SQL} AS revenue, {utc_day_sql('event_timestamp')} AS event_date
-  FROM (SELECT *, {_EVENT_TIMESTAMP_SQL} AS event_timestamp FROM {raw_sql} WHERE {_KEYS_PRESENT_SQL})
+  FROM (SELECT *, {_EVENT_TIMESTAMP_SQL} AS event_timestamp FROM {raw_sql} WHERE {keys_present_sql(keys)})
 )"""
 
 
@@ -159,9 +163,9 @@ SELECT {_SILVER_SELECT_SQL} FROM (
 """
 
 
-def clean_events_sql(raw_sql: str = "bronze_events") -> str:
+def clean_events_sql(raw_sql: str = "bronze_events", keys: Sequence[str] = REQUIRED_KEYS) -> str:
     """SQL for DuckDB stating :func:`clean_events` over a raw table or subquery."""
-    return keep_first_sql(f"({enriched_valid_sql(raw_sql)})")
+    return keep_first_sql(f"({enriched_valid_sql(raw_sql, keys)})")
 
 
 CLEAN_EVENTS_SQL = clean_events_sql()

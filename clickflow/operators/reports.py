@@ -123,18 +123,20 @@ def cart_abandonment(silver: DataFrame, cart_event: str = "add_to_cart",
     """Per category (NULL one): carts started, carts bought, carts abandoned and their value.
 
     A cart is a (session_id, category) pair with at least one ``add_to_cart``
-    row; it is bought when the same pair has a ``purchase`` row, else
-    abandoned. ``abandoned_value`` sums price x quantity of the add-to-cart
+    row; it is bought when the same pair has a ``purchase`` row at or after
+    its first add, else abandoned. A purchase without a time buys no cart; a cart
+    without any time counts as filled before all purchases. ``abandoned_value`` sums price x quantity of the add-to-cart
     rows of abandoned carts, exactly, rounded to cents. Two aggregations, the
     first per cart, each combined in its tasks before shuffling.
     """
     is_cart = F.col("event_type") == cart_event
     per_cart = silver.groupBy("session_id", "category").agg(
         F.count_if(is_cart).alias("_cart_rows"),
-        F.count_if(F.col("event_type") == revenue_event).alias("_purchases"),
+        F.min(F.when(is_cart, F.col("event_timestamp"))).alias("_filled"),
+        F.max(F.when(F.col("event_type") == revenue_event, F.col("event_timestamp"))).alias("_bought"),
         F.sum(F.when(is_cart, as_money(F.col("price") * F.col("quantity")))).alias("_value"),
     ).filter(F.col("_cart_rows") > 0)
-    abandoned = F.col("_purchases") == 0
+    abandoned = F.col("_bought").isNull() | F.coalesce(F.col("_bought") < F.col("_filled"), F.lit(False))
     per_category = per_cart.groupBy("category").agg(
         F.count(F.lit(1)).alias("carts"),
         F.count_if(~abandoned).alias("converted"),
@@ -263,16 +265,17 @@ FROM ranked GROUP BY product_id HAVING count(*) >= 2
 CART_ABANDONMENT_SQL = """
 WITH carts AS (
   SELECT session_id, category,
-         count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+         coalesce(max(event_timestamp) FILTER (WHERE event_type = 'purchase')
+                  >= coalesce(min(event_timestamp) FILTER (WHERE event_type = 'add_to_cart'), '-infinity'), false) AS bought,
          sum(CASE WHEN event_type = 'add_to_cart' AND isfinite(price * quantity)
                   THEN CAST(price * quantity AS DECIMAL(28,6)) END) AS value
   FROM silver_events GROUP BY session_id, category
   HAVING count(*) FILTER (WHERE event_type = 'add_to_cart') > 0
 )
-SELECT category, count(*) AS carts, count(*) FILTER (WHERE purchases > 0) AS converted,
-       count(*) FILTER (WHERE purchases = 0) AS abandoned,
-       CAST(round(sum(value) FILTER (WHERE purchases = 0), 2) AS DOUBLE) AS abandoned_value,
-       count(*) FILTER (WHERE purchases = 0) / count(*) AS abandonment_rate
+SELECT category, count(*) AS carts, count(*) FILTER (WHERE bought) AS converted,
+       count(*) FILTER (WHERE NOT bought) AS abandoned,
+       CAST(round(sum(value) FILTER (WHERE NOT bought), 2) AS DOUBLE) AS abandoned_value,
+       count(*) FILTER (WHERE NOT bought) / count(*) AS abandonment_rate
 FROM carts GROUP BY category
 """
 

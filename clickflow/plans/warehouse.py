@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.functions.ordering import survivor_order_sql
 from clickflow.model import SILVER_COLUMNS, SURVIVOR_TIEBREAK
-from clickflow.operators import cleaning, funnel, metrics, quality, ranking, reports
+from clickflow.operators import audience, cleaning, funnel, metrics, quality, ranking, reports
 from clickflow.operators.cleaning import CLEAN_EVENTS_SQL, clean_events_sql, enriched_valid_sql, keep_first_sql
 from clickflow.operators.metrics import daily_kpis_sql
 from clickflow.plans import jobs
@@ -197,6 +197,26 @@ def shuffle_events(spark: SparkSession, root: str) -> DataFrame:
     return ranking.shuffle_events(_silver(spark, root))
 
 
+def country_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return audience.country_revenue(_silver(spark, root), table(spark, root, "country_aliases"))
+
+
+def new_and_returning_users(spark: SparkSession, root: str) -> DataFrame:
+    return audience.new_and_returning_users(_silver(spark, root))
+
+
+def weekly_retention(spark: SparkSession, root: str) -> DataFrame:
+    return audience.weekly_retention(_silver(spark, root))
+
+
+def infer_visits(spark: SparkSession, root: str) -> DataFrame:
+    return audience.infer_visits(_silver(spark, root))
+
+
+def stage_transition_times(spark: SparkSession, root: str) -> DataFrame:
+    return audience.stage_transition_times(_silver(spark, root), _stages(spark, root))
+
+
 def with_stage_index(spark: SparkSession, root: str) -> DataFrame:
     return funnel.with_stage_index(_silver(spark, root), _stages(spark, root))
 

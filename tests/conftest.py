@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from clickflow.session import RECOMMENDED_CONF
 
-TABLES = ("bronze_events", "stream_bronze_events", "silver_events", "event_landing", "funnel_stages", "events")
+TABLES = ("bronze_events", "stream_bronze_events", "silver_events", "event_landing", "funnel_stages", "country_aliases", "events")
 
 
 def data_dir(scale: str) -> str:
