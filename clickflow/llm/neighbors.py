@@ -39,8 +39,8 @@ class Router:
 def graph_of(vectors: np.ndarray, degree: int) -> np.ndarray:
     """Indices of the ``degree`` nearest other vectors of each vector."""
     squares, found = (vectors**2).sum(axis=1), []
-    for at in range(0, len(vectors), 1_000):
-        apart = squares - 2 * vectors[at:at + 1_000] @ vectors.T
+    for at in range(0, len(vectors), 200):
+        apart = squares - 2 * vectors[at:at + 200] @ vectors.T
         apart[np.arange(len(apart)), np.arange(at, at + len(apart))] = np.inf
         found.append(np.argpartition(apart, degree - 1, axis=1)[:, :degree])
     return np.concatenate(found)
@@ -109,7 +109,7 @@ def nearest(query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, own: int, k
 
 
 def search(vectors: DataFrame, queries: Column, k: int = 10, partitions: int = 32, coverage: float = 0.95,
-           sample_rows: int = 8_000, vector: str = "embedding") -> DataFrame:
+           sample_rows: int = 6_000, vector: str = "embedding") -> DataFrame:
     """The ``k`` nearest rows found for every row of ``vectors`` that meets the condition ``queries``.
 
     Returns query_id, rank (from 1), vec_id and score, the Euclidean distance in double
