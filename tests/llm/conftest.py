@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import pytest
 
-from tests.conftest import spark
-
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 PROSE = " ".join(f"word{i % 97} stands{i % 89} here{i % 83}" for i in range(60))
