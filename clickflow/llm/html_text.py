@@ -32,8 +32,9 @@ ROLES = frozenset("alert banner complementary contentinfo dialog form menu menub
 # Words of class and id names that mark what stands around an article.
 MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|modal|nav\w*|newsletter|"
-    r"notice|pagination|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"notice|pagination|popup|promo\w*|related|respond|share|sharing|side-?bar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE)
+UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # An open element of these ends where one of the others starts.
 CLOSED_BY = {"p": BLOCKS - {"br"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
              "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
@@ -44,14 +45,24 @@ WALLS = frozenset("html body table td th article section div main ul ol dl block
 class Element:
     """An element with its parts in page order: texts and elements."""
 
-    __slots__ = ("tag", "parts", "left_out", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+    __slots__ = ("tag", "parts", "within", "left_out", "chars", "tags", "link_chars", "link_tags", "density", "sum")
 
-    def __init__(self, tag: str, attrs: dict[str, str | None]):
+    def __init__(self, tag: str, attrs: dict[str, str | None], above: Element | None = None):
         self.tag, self.parts = tag, []
+        # Which of the two elements that hold articles this one stands in.
+        self.within = above.within | {above.tag} & {"article", "main"} if above else frozenset()
         names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
         self.left_out = (tag in LEFT_OUT or (attrs.get("role") or "").lower() in ROLES or "hidden" in attrs
-                         or attrs.get("aria-hidden") == "true"
-                         or tag not in ("html", "body", "article", "main") and bool(MARKS.search(names)))
+                         or attrs.get("aria-hidden") == "true" or bool(UNSEEN.search(attrs.get("style") or ""))
+                         # An article's own header holds its title; others are the site's.
+                         or tag == "header" and not self.within
+                         # Page and article may be named for what they carry; an article in another is a comment or a teaser.
+                         or (tag not in ("html", "body", "article", "main") or tag == "article" and tag in self.within)
+                         and bool(MARKS.search(names)))
+
+    def is_link_list(self) -> bool:
+        """Whether this is a menu without a mark: a list of three or more links and nothing else."""
+        return self.tag in ("ul", "ol") and self.link_tags >= 3 and self.chars == self.link_chars
 
 
 class PageParser(HTMLParser):
@@ -69,7 +80,7 @@ class PageParser(HTMLParser):
                 break
             if self.open[at].tag in WALLS:
                 break
-        element = Element(tag, dict(attrs))
+        element = Element(tag, dict(attrs), self.open[-1])
         self.open[-1].parts.append(element)
         if tag not in EMPTY:
             self.open.append(element)
@@ -139,6 +150,8 @@ def article_parts(root: Element) -> list[Element]:
     marked = [i for i in way if elements[i][0].tag in ("article", "main")]
     if marked:
         return [elements[marked[-1]][0]]
+    for element, _ in elements:
+        element.left_out |= element.is_link_list()
     threshold = min(elements[i][0].density for i in way)
     top = elements[way[-2] if len(way) > 1 and elements[way[-1]][0].tag == "html" else way[-1]][0]
     chosen = elements[best][0]

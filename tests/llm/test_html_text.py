@@ -19,6 +19,12 @@ MENU = "<nav><ul>" + "".join(f'<li><a href="/{i}">Item {i}</a></li>' for i in ra
      f"<div class='reader comments'><p>{LONG}</p></div><form><p>{LONG}</p></form></body>", f"{STORY} Second part"),
     (f"<body><header><h1>Shop</h1></header><main><div class=story><p>{LONG}</p></div><aside><p>{LONG}</p></aside>"
      f"<div class='cookie-notice'>We store things.</div><ul><li>one<li>two</ul></main></body>", f"{STORY} one two"),
+    # The article's own header stays; comments may be articles within it.
+    (f"<body><article class=newsletter><header><h1>Title</h1></header><p>{LONG}</p>"
+     f"<article class=comment><p>{LONG}</p></article></article></body>", f"Title {STORY}"),
+    # Menus and headers without an article element, and hidden text.
+    (f"<body><header><p>{LONG}</p></header><h1>Title</h1><p>{LONG}</p><p style='display: none'>{LONG}</p>"
+     "<ul><li><a href=/a>A</a> <li><a href=/b>B</a> <li><a href=/c>C</a></ul></body>", f"Title {STORY}"),
     ("", ""), (None, ""), ("<html><body></body></html>", ""), ("no markup  at all", "no markup at all"),
     ("<p>unclosed <b>tags", "unclosed tags"), ("<!-- only a comment -->", ""),
 ])
