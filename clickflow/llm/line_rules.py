@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.tables import once, store
+from clickflow.llm.tables import free_name, once, store
 
 # White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = r"[\x20\x09-\x0D]+"
@@ -83,9 +83,9 @@ def judge_documents(docs: DataFrame, host: str = "source", text: str = "text", m
     than ``max_share`` of them, hold it. A document whose other lines keep
     less than ``min_left`` of its words is depleted and not kept.
 
-    Returns doc_id, the figures, base_failed, n_frequent_words and kept, one row per
-    input row, repeated rows included. NULL hosts count as one host; NULL texts
-    are empty and fail.
+    Returns doc_id, the figures, base_failed, n_frequent_words, frequent_lines (hashes of the
+    document's frequent lines) and kept, one row per input row, repeated rows included. NULL
+    hosts count as one host; NULL texts are empty and fail.
     """
     judged = store(
         docs.select("doc_id", F.col(host).alias("host"), text_figures(F.col(text)).alias("f"),
@@ -106,23 +106,36 @@ def judge_documents(docs: DataFrame, host: str = "source", text: str = "text", m
     )
     removed = (
         held.join(frequent, (F.col("line") == F.col("frequent")) & F.col("host").eqNullSafe(F.col("on_host")))
-        .groupBy("row").agg(F.sum("words").alias("n_frequent_words"))
+        .groupBy("row").agg(F.sum("words").alias("n_frequent_words"), F.collect_set("line").alias("frequent_lines"))
     )
     words, gone = F.col("n_words"), F.coalesce("n_frequent_words", F.lit(0)).cast("long")
     failed = (words < min_words) | (F.col("n_repeat_words") > max_repeated * words)
     return (
         judged.drop("lines", "host").join(removed, "row", "left")
         .withColumn("n_frequent_words", gone)
+        .withColumn("frequent_lines", F.coalesce("frequent_lines", F.array().cast("array<bigint>")))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (words - F.col("n_frequent_words") >= min_left * words))
         .drop("row")
     )
 
 
-def without_frequent_lines(text: Column, frequent: Column) -> Column:
-    """The text without the lines whose hashes stand in the array ``frequent``."""
-    lines = F.split(text, "\n")
-    hashes = F.transform(lines, lambda line: F.get(hashed_lines(line), F.lit(0))["line"])
-    kept = F.filter(F.arrays_zip(lines.alias("line"), hashes.alias("hash")),
-                    lambda x: ~F.coalesce(F.array_contains(frequent, x["hash"]), F.lit(False)))
-    return F.array_join(F.transform(kept, lambda x: x["line"]), "\n")
+def without_lines(text: Column, hashes: Column) -> Column:
+    """The text without the lines whose hashes stand in the array ``hashes``."""
+    found = lambda line: F.get(hashed_lines(line), F.lit(0))["line"]
+    kept = lambda line: ~F.coalesce(F.array_contains(hashes, found(line)), F.lit(False))
+    return F.array_join(F.filter(F.split(text, "\n"), kept), "\n")
+
+
+def clean_documents(docs: DataFrame, host: str = "source", text: str = "text", **limits) -> DataFrame:
+    """The documents that pass :func:`judge_documents`, their texts without the frequent lines.
+
+    All other columns stay as they are; ``limits`` are those of :func:`judge_documents`.
+    """
+    row, judged, frequent = (free_name(docs, name) for name in ("_row", "_judged", "_frequent"))
+    stored = store(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    asked = stored.select(F.col(row).alias("doc_id"), F.col(host).alias("host"), F.col(text).alias("text"))
+    verdicts = judge_documents(asked, host="host", **limits).filter("kept").select(
+        F.col("doc_id").alias(judged), F.col("frequent_lines").alias(frequent))
+    cleaned = F.when(F.size(frequent) > 0, without_lines(F.col(text), F.col(frequent))).otherwise(F.col(text))
+    return stored.join(verdicts, F.col(row) == F.col(judged)).withColumn(text, cleaned).select(*docs.columns)

@@ -40,10 +40,12 @@ def test_documents_of_shared_lines_are_depleted(spark):
     table = [(n, menu if n % 10 == 0 else f"{menu[:20]}\n{own(n)}", "en", "shop", 0) for n in range(100)]
     # The same menu on another host stands in too few documents to count there.
     table += [(1000 + n, menu, "en", "rare", 0) for n in range(3)]
-    kept = {r.doc_id: r.kept for r in line_rules.judge_documents(
-        spark.createDataFrame(table, DOCUMENTS), min_documents=5, max_share=0.05).collect()}
+    documents = spark.createDataFrame(table, DOCUMENTS)
+    kept = {r.doc_id: r.kept for r in line_rules.judge_documents(documents, min_documents=5, max_share=0.05).collect()}
     assert [n for n in range(100) if not kept[n]] == list(range(0, 100, 10))
     assert all(kept[1000 + n] for n in range(3))
+    cleaned = {r.doc_id: r.text for r in line_rules.clean_documents(documents, min_documents=5, max_share=0.05).collect()}
+    assert cleaned == {n: own(n) for n in range(100) if n % 10} | {1000 + n: menu for n in range(3)}
 
 
 def licence_places(text):
@@ -71,4 +73,5 @@ def test_base_phrases_stand_where_a_walk_finds_them(spark):
 
 def test_empty_tables(no_docs):
     assert line_rules.judge_documents(no_docs).count() == 0
+    assert line_rules.clean_documents(no_docs).count() == 0
     assert licenses.scan_licences(no_docs).count() == 0
