@@ -48,16 +48,21 @@ def unparsable_event_times(bronze: DataFrame) -> DataFrame:
 
 
 def duplicate_event_report(bronze: DataFrame) -> DataFrame:
-    """Each event id seen twice or more: copies, distinct versions, files, invalid copies."""
+    """Each event id seen twice or more: copies, distinct versions, files, invalid copies.
+
+    Most ids occur once; they are sorted out by id alone, and only the rows of
+    repeated ids are compared.
+    """
     fields = F.struct(*[F.col(c) for c in EVENT_FIELDS])
     invalid = F.col("user_id").isNull() | F.col("session_id").isNull() | F.col("event_type").isNull()
-    per_id = bronze.filter(F.col("event_id").isNotNull()).groupBy("event_id").agg(
+    repeated = bronze.filter(F.col("event_id").isNotNull()).groupBy("event_id").agg(F.count(F.lit(1)).alias("_n")).filter(
+        F.col("_n") >= 2)
+    return bronze.join(repeated, "event_id", "left_semi").groupBy("event_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct(fields).alias("versions"),
         F.countDistinct("source_file").alias("files"),
         F.count_if(invalid).alias("invalid_copies"),
     )
-    return per_id.filter(F.col("copies") >= 2)
 
 
 def corrupt_rows(bronze: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A global ``row_number()`` without a partition moves every row into one task.
 :func:`with_position` instead sorts with Spark's range-partitioned sort,
-writes the sorted rows once to the checkpoint folder (so a lost executor
+writes the sorted rows once to the shared work folder (so a lost executor
 cannot change which rows a partition holds), counts rows per partition and
 adds each partition's offset. Only one row per partition meets in a single
 task.
@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.session import shared_root
+from clickflow.session import work_dir
 
 _PART = "_part"
 _ROW = "_row_id"
@@ -26,13 +26,12 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
 
     ``order`` must be a total order for the positions to be repeatable.
     """
-    shared_root(df.sparkSession)
     columns = df.columns
-    tagged = (
-        df.orderBy(*order)
-        .select("*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_ROW))
-        .checkpoint(eager=True)
-    )
+    path = work_dir(df.sparkSession, "positions")
+    tagged = df.orderBy(*order).select(
+        "*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_ROW))
+    tagged.write.parquet(path)
+    tagged = df.sparkSession.read.schema(tagged.schema).parquet(path)
     # One row per partition: its size and first row id; offsets are running
     # sums over partitions in order. Bounded by the partition count.
     sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"), F.min(_ROW).alias("_first"))

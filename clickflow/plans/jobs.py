@@ -7,7 +7,6 @@ reports the rows it wrote, counted while writing.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -20,6 +19,7 @@ from clickflow.functions.timeparse import utc_day
 from clickflow.model import RAW_SCHEMA, SILVER_COLUMNS, SURVIVOR_TIEBREAK
 from clickflow.operators import cleaning, metrics, reports
 from clickflow.plans.layout import Layout
+from clickflow.session import scratch_folder
 from clickflow.sources import json_events, lineage, tables
 
 GOLD_TABLES = ("daily_kpis", "funnel_metrics", "product_metrics")
@@ -97,18 +97,22 @@ def partition_counts(spark: SparkSession, silver: str) -> DataFrame:
     return tables.read_partitioned(spark, silver).groupBy("event_date").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def merge_into_silver(spark: SparkSession, silver: str, batch: DataFrame, staging: str) -> dict:
+def merge_into_silver(spark: SparkSession, silver: str, batch: DataFrame) -> dict:
     """Upsert raw events into an existing silver table, rewriting only changed days.
 
     The batch is cleaned once and stacked with the silver rows of its event
     ids; one window ranks the rows of each event id by the usual order, present rows first
     among equals. Days where a present row loses or a new row wins are rebuilt in
-    ``staging`` and swapped in with a dynamic partition overwrite, so all
+    a scratch folder and swapped in with a dynamic partition overwrite, so all
     other day folders stay untouched. Merging the same batch again changes
     nothing, and completes a merge that stopped half-way: an event left in two days
-    loses one of its rows. Returns the affected days (a DataFrame read from
-    staging) and the rows written.
+    loses one of its rows. Returns the affected days (a DataFrame of ``event_date``) and the rows written.
     """
+    with scratch_folder(spark, "merge") as staging:
+        return _merge(spark, silver, batch, staging)
+
+
+def _merge(spark: SparkSession, silver: str, batch: DataFrame, staging: str) -> dict:
     current = tables.read_partitioned(spark, silver).select(*SILVER_COLUMNS)
     batch_path = f"{staging}/batch"
     tables.write_table(cleaning.clean_events(batch).select(*SILVER_COLUMNS), batch_path)
@@ -121,10 +125,9 @@ def merge_into_silver(spark: SparkSession, silver: str, batch: DataFrame, stagin
     tables.write_table(ranked, ranked_path)
     staged = tables.read_table(spark, ranked_path)
 
+    # One value per day folder touched.
     touched = staged.filter(F.col("_wins") == F.col("_new")).select("event_date").distinct()
-    days_path = f"{staging}/days"
-    tables.write_table(touched, days_path)
-    days = tables.read_table(spark, days_path)
+    days = spark.createDataFrame(touched.collect(), touched.schema)
 
     in_days = day_filter(days)
     kept = current.filter(in_days).join(staged.select("event_id"), "event_id", "left_anti")
@@ -175,40 +178,45 @@ def _empty_days(spark: SparkSession, silver: str, days: DataFrame, rebuilt: str
         empty.write.mode("overwrite").parquet(f"{silver.rstrip('/')}/event_date={value}")
 
 
-def refresh_daily_kpis(spark: SparkSession, kpis: str, silver: str, days: DataFrame, staging: str) -> int:
+def refresh_daily_kpis(spark: SparkSession, kpis: str, silver: str, days: DataFrame) -> int:
     """Recompute the daily KPI rows of ``days`` only; other days are kept as written.
 
     Only the silver partitions of those days are scanned (the day list prunes
-    partitions); the small KPI table is rewritten through ``staging``.
+    partitions); the small KPI table is rewritten through a scratch folder.
     """
     old = tables.read_table(spark, kpis)
     in_days = day_filter(days)
     touched = tables.read_partitioned(spark, silver).filter(in_days)
     kept = old.filter(~in_days)
     fresh = kept.unionByName(metrics.daily_kpis(touched))
-    staged = f"{staging}/kpis-{uuid.uuid4().hex[:8]}"
-    tables.write_table(fresh, staged)
-    return tables.write_table(tables.read_table(spark, staged), kpis)
+    with scratch_folder(spark, "kpis") as staged:
+        tables.write_table(fresh, staged)
+        return tables.write_table(tables.read_table(spark, staged), kpis)
 
 
 def validate_layers(spark: SparkSession, bronze: DataFrame, layout: Layout, stages=None) -> DataFrame:
-    """Rebuild silver and gold from ``bronze`` and report each documented check.
+    """Rebuild silver and gold from ``bronze`` and report each check of :func:`check_layers`."""
+    tables.write_partitioned(cleaning.clean_events(bronze), layout.silver)
+    build_gold(spark, layout.silver, layout.gold)
+    return check_layers(spark, bronze, layout, stages)
+
+
+def check_layers(spark: SparkSession, bronze: DataFrame, layout: Layout, stages=None) -> DataFrame:
+    """Whether the layers as written hold what they should: (check_name, passed).
 
     Checks: bronze has rows; silver's partition folders equal the distinct
-    days of the clean rows (NULL included); the three gold tables were
-    written with rows; stage counts fall strictly at each step. A failing
+    days of the clean rows (NULL included); the three gold tables are
+    there and have rows; stage counts fall strictly at each step. A failing
     check does not stop the others.
     """
     st = load_stages(stages)
     bronze_rows = bronze.limit(1).count()
-    tables.write_partitioned(cleaning.clean_events(bronze), layout.silver)
-    written = build_gold(spark, layout.silver, layout.gold)
-
     # Every stored row must sit in the folder of its own UTC day (NULL day in the
     # default folder); then the folders are exactly the days of the rows.
     stored = tables.read_partitioned(spark, layout.silver)
     mismatched = stored.filter(~F.col("event_date").eqNullSafe(utc_day("event_timestamp"))).limit(1).count()
-    gold_ok = all(w.rows > 0 and tables.read_table(spark, w.path).limit(1).count() == 1 for w in written)
+    # Any schema will do to tell whether a table has rows.
+    gold_ok = all(tables.read_table_or_empty(spark, layout.gold(name), StructType()).limit(1).count() for name in GOLD_TABLES)
     counts = {
         r["event_type"]: r["n"]
         for r in stored.filter(F.col("event_type").isin([n for _, n in st]))

@@ -41,6 +41,3 @@ class Layout:
 
     def gold(self, name: str) -> str:
         return self._path("gold", name)
-
-    def staging(self, name: str) -> str:
-        return self._path("_staging", name)

@@ -307,7 +307,7 @@ def merge_into_silver(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "merge")
     silver_path = f"{base}/silver"
     tables.write_partitioned(_silver(spark, root), silver_path)
-    jobs.merge_into_silver(spark, silver_path, _bronze(spark, root), f"{base}/staging")
+    jobs.merge_into_silver(spark, silver_path, _bronze(spark, root))
     return tables.read_partitioned(spark, silver_path).select(*SILVER_COLUMNS)
 
 
@@ -317,8 +317,8 @@ def refresh_daily_kpis_incremental(spark: SparkSession, root: str) -> DataFrame:
     silver_path, kpis_path = f"{base}/silver", f"{base}/daily_kpis"
     tables.write_partitioned(_silver(spark, root), silver_path)
     tables.write_table(metrics.daily_kpis(tables.read_partitioned(spark, silver_path)), kpis_path)
-    merged = jobs.merge_into_silver(spark, silver_path, _bronze(spark, root), f"{base}/staging")
-    jobs.refresh_daily_kpis(spark, kpis_path, silver_path, merged["days"], f"{base}/staging")
+    merged = jobs.merge_into_silver(spark, silver_path, _bronze(spark, root))
+    jobs.refresh_daily_kpis(spark, kpis_path, silver_path, merged["days"])
     return tables.read_table(spark, kpis_path)
 
 
@@ -399,7 +399,7 @@ def stream_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Daily KPIs kept current from a stream of the clean table."""
     base = work_dir(spark, "stream-kpis")
     rollup = aggregates.daily_rollup(_stream_of(spark, root, "silver_events"))
-    aggregates.maintain(rollup, f"{base}/changelog", f"{base}/_checkpoint")
+    aggregates.maintain(rollup, f"{base}/changelog", f"{base}/_checkpoint", aggregates.DAILY_ROLLUP_KEYS)
     latest = aggregates.latest_rollup(spark, f"{base}/changelog", aggregates.DAILY_ROLLUP_KEYS)
     return aggregates.daily_kpis_from_rollup(latest)
 
@@ -408,7 +408,7 @@ def stream_funnel_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per-type event counts and distinct users kept current from a stream of the clean table."""
     base = work_dir(spark, "stream-funnel")
     rollup = aggregates.funnel_rollup(_stream_of(spark, root, "silver_events"))
-    aggregates.maintain(rollup, f"{base}/changelog", f"{base}/_checkpoint")
+    aggregates.maintain(rollup, f"{base}/changelog", f"{base}/_checkpoint", aggregates.FUNNEL_ROLLUP_KEYS)
     latest = aggregates.latest_rollup(spark, f"{base}/changelog", aggregates.FUNNEL_ROLLUP_KEYS)
     return aggregates.funnel_counts_from_rollup(latest)
 

@@ -9,22 +9,30 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Streaming state (one entry per event id or rollup key) lives in RocksDB off the
+# JVM heap, with changelog checkpoints so each micro-batch uploads only changes.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Settings every clickflow session wants: adaptive execution re-plans joins
-# and shuffle sizes at run time and splits skewed join partitions; streaming
-# state (one entry per event id or rollup key) lives in RocksDB off the JVM
-# heap, with changelog checkpoints so each micro-batch uploads only changes.
+# and shuffle sizes at run time and splits skewed join partitions; checkpoints
+# that no DataFrame reads any more are deleted.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    **STATE_CONF,
 }
 
 
@@ -58,3 +66,30 @@ def shared_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared root for one run's tables."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh folder under the shared root for tables that only one run needs; deleted when the run ends."""
+    path = work_dir(spark, name)
+    try:
+        yield path
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def durable_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state as :data:`STATE_CONF` says, whatever the session's own settings.
+
+    A stream copies the settings when it starts; the session gets its own back.
+    """
+    before = {key: spark.conf.get(key, None) for key in STATE_CONF}
+    for key, value in STATE_CONF.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -46,6 +46,21 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> D
         return spark.createDataFrame([], schema)
 
 
+def folder_numbers(spark: SparkSession, path: str, name: str, finished: bool = False) -> list[int]:
+    """Every N that has a folder ``name=N`` in ``path``, in order; none if there is no such path.
+
+    ``finished`` leaves out folders whose write has not been completed.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    found = [f.getPath() for f in fs.listStatus(folder) if f.getPath().getName().startswith(f"{name}=")]
+    if finished:
+        found = [p for p in found if fs.exists(p.suffix("/_SUCCESS"))]
+    return sorted(int(p.getName().removeprefix(f"{name}=")) for p in found)
+
+
 def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     observation = Observation(name)
     return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation

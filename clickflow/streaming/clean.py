@@ -11,8 +11,7 @@ later is never emitted again and emitted rows are never retracted.
 Partial aggregation combines copies inside each task before the shuffle, so
 an id with very many copies costs one row per task. Emitted rows go to
 ``<sink>/batch_id=N``, replacing only that batch's folder: a retried batch
-rewrites its own output and never duplicates rows. Sessions from
-``clickflow.session.build_session`` keep that state in RocksDB.
+rewrites its own output and never duplicates rows. The state is kept in RocksDB.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.model import SILVER_COLUMNS, SURVIVOR_TIEBREAK
 from clickflow.operators.cleaning import parse_event_time, require_keys, with_event_date, with_revenue
+from clickflow.session import durable_state
 
 BATCH_COLUMN = "batch_id"
 
@@ -78,4 +78,5 @@ def stream_clean_events(raw_stream: DataFrame, sink: str, checkpoint: str,
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    with durable_state(raw_stream.sparkSession):
+        return writer.start()

@@ -25,7 +25,7 @@ def test_merge_rewrites_only_touched_days_and_is_idempotent(spark, scratch):
     # Only raw rows of late November: days outside that range must stay untouched.
     batch = bronze.filter(F.col("event_time").startswith("2025-11-2"))
     stamps = {p: os.path.getmtime(p) for p in glob.glob(f"{silver_path}/event_date=*/*.parquet")}
-    merged = jobs.merge_into_silver(spark, silver_path, batch, f"{scratch}/staging1")
+    merged = jobs.merge_into_silver(spark, silver_path, batch)
     days = {r["event_date"] for r in merged["days"].collect()}
     assert days
     untouched = [p for p in stamps if os.path.exists(p)]
@@ -37,7 +37,7 @@ def test_merge_rewrites_only_touched_days_and_is_idempotent(spark, scratch):
         survivor_order("event_timestamp", SURVIVOR_TIEBREAK),
     )
     assert_same_rows(after_first, expected.collect())
-    again = jobs.merge_into_silver(spark, silver_path, batch, f"{scratch}/staging2")
+    again = jobs.merge_into_silver(spark, silver_path, batch)
     assert again["rows"] == 0
     assert_same_rows(tables.read_partitioned(spark, silver_path).select(*SILVER_COLUMNS).collect(), after_first)
 
@@ -144,8 +144,7 @@ def test_merge_empties_a_day_whose_only_event_moves(spark, scratch):
     with open(f"{batch_dir}/b.json", "w") as out:
         out.write(event_line(("e1", "u1", "s1", "2024-03-01T08:00:00Z", "page_view", "p1", "c1", 1.0, 1)) + "\n")
     jobs.build_bronze(spark, batch_dir, f"{scratch}/batch_bronze")
-    jobs.merge_into_silver(spark, silver_path, tables.read_table(spark, f"{scratch}/batch_bronze"),
-                           f"{scratch}/staging")
+    jobs.merge_into_silver(spark, silver_path, tables.read_table(spark, f"{scratch}/batch_bronze"))
     merged = tables.read_partitioned(spark, silver_path)
     assert sorted((r["event_id"], str(r["event_date"])) for r in merged.collect()) == [
         ("e1", "2024-03-01"), ("e2", "2024-03-01"),
@@ -197,3 +196,32 @@ def test_export_writes_microsecond_times(spark, scratch):
     tables.export_json_shards(silver, f"{scratch}/out")
     record = json.loads(open(sorted(glob.glob(f"{scratch}/out/*.json"))[0]).readline())
     assert re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}(Z|[+-]\d{2}:\d{2})", record["ingestion_timestamp"])
+
+
+def test_each_layer_check_can_fail(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from clickflow.plans.layout import Layout
+
+    layout = Layout(scratch)
+    bronze = warehouse.table(spark, data_dir("sf0.001"), "bronze_events")
+    passed = lambda report: {r["check_name"]: r["passed"] for r in report.collect()}
+    assert all(passed(jobs.validate_layers(spark, bronze, layout)).values())
+    silver = tables.read_partitioned(spark, layout.silver).filter("event_type = 'purchase'")
+    # Every row in the folder of the day after its own, and a funnel of purchases only.
+    tables.write_partitioned(silver.withColumn("event_date", F.date_add("event_date", 1)), f"{scratch}/moved")
+    tables.write_partitioned(tables.read_partitioned(spark, f"{scratch}/moved"), layout.silver)
+    tables.write_table(tables.read_table(spark, layout.gold("daily_kpis")).limit(0), f"{scratch}/none")
+    tables.write_table(tables.read_table(spark, f"{scratch}/none"), layout.gold("daily_kpis"))
+    assert not any(passed(jobs.check_layers(spark, bronze.limit(0), layout)).values())
+
+
+def test_a_finished_merge_leaves_no_intermediate_tables(spark, scratch):
+    from clickflow.session import shared_root
+
+    root = data_dir("sf0.001")
+    tables.write_partitioned(warehouse.table(spark, root, "silver_events"), f"{scratch}/silver")
+    before = set(os.listdir(shared_root(spark).removeprefix("file:")))
+    merged = jobs.merge_into_silver(spark, f"{scratch}/silver", warehouse.table(spark, root, "bronze_events"))
+    assert merged["rows"] and merged["days"].count()
+    assert set(os.listdir(shared_root(spark).removeprefix("file:"))) == before

@@ -74,3 +74,17 @@ def test_partition_filter_prunes_silver_days(spark, scratch):
 def test_repeat_purchases_limit_each_buyer_before_the_shuffle(spark):
     plan = explain(reports.repeat_purchase_rate(warehouse.table(spark, data_dir("sf0.01"), "silver_events")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_daily_funnel_reads_silver_once(spark):
+    from clickflow.operators import funnel
+
+    plan = explain(funnel.daily_funnel(warehouse.table(spark, data_dir("sf0.01"), "silver_events")))
+    assert plan.count("Scan parquet") == 2  # once in the tree, once in the details
+
+
+def test_only_rows_of_repeated_ids_are_compared(spark):
+    plan = explain(warehouse.duplicate_event_report(spark, data_dir("sf0.01")))
+    tree = plan.split("\n\n")[0]
+    # The rows are expanded for the distinct counts only after the join that drops single ids.
+    assert tree.index("Expand") < tree.index("LeftSemi")

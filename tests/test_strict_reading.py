@@ -82,6 +82,6 @@ def test_a_merge_completes_one_that_stopped_half_way(spark, scratch):
     jobs.tables.write_partitioned(jobs.cleaning.clean_events(raw(late, other)).unionByName(
         jobs.cleaning.clean_events(raw(early))), silver)
     for turn in range(2):
-        jobs.merge_into_silver(spark, silver, raw(early), f"{scratch}/staging{turn}")
+        jobs.merge_into_silver(spark, silver, raw(early))
         stored = spark.read.parquet(silver).select("event_id", "event_time").collect()
         assert sorted(map(tuple, stored)) == [("e1", early[3]), ("e2", other[3])]
