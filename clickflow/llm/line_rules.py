@@ -74,7 +74,7 @@ def hashed_lines(text: Column) -> Column:
 
 def judge_documents(docs: DataFrame, host: str = "source", text: str = "text", min_words: int = 50,
                     max_repeated: float = 0.5, min_documents: int = 20, max_share: float = 0.02,
-                    min_left: float = 0.3) -> DataFrame:
+                    min_left: float = 0.3, list_lines: bool = False) -> DataFrame:
     """The figures of every document, and whether it is ``kept``.
 
     A document fails by itself (``base_failed``) with fewer than ``min_words``
@@ -83,9 +83,9 @@ def judge_documents(docs: DataFrame, host: str = "source", text: str = "text", m
     than ``max_share`` of them, hold it. A document whose other lines keep
     less than ``min_left`` of its words is depleted and not kept.
 
-    Returns doc_id, the figures, base_failed, n_frequent_words, frequent_lines (hashes of the
-    document's frequent lines) and kept, one row per input row, repeated rows included. NULL
-    hosts count as one host; NULL texts are empty and fail.
+    Returns doc_id, the figures, base_failed, n_frequent_words and kept, one row per
+    input row, repeated rows included; with ``list_lines`` also frequent_lines, the hashes of the
+    document's frequent lines. NULL hosts count as one host; NULL texts are empty and fail.
     """
     judged = store(
         docs.select("doc_id", F.col(host).alias("host"), text_figures(F.col(text)).alias("f"),
@@ -104,16 +104,16 @@ def judge_documents(docs: DataFrame, host: str = "source", text: str = "text", m
         .select(counts["host"].alias("on_host"), F.col("line").alias("frequent")),
         "frequent-lines",
     )
+    listed = [F.collect_set("line").alias("frequent_lines")] if list_lines else []
     removed = (
         held.join(frequent, (F.col("line") == F.col("frequent")) & F.col("host").eqNullSafe(F.col("on_host")))
-        .groupBy("row").agg(F.sum("words").alias("n_frequent_words"), F.collect_set("line").alias("frequent_lines"))
+        .groupBy("row").agg(F.sum("words").alias("n_frequent_words"), *listed)
     )
     words, gone = F.col("n_words"), F.coalesce("n_frequent_words", F.lit(0)).cast("long")
     failed = (words < min_words) | (F.col("n_repeat_words") > max_repeated * words)
     return (
         judged.drop("lines", "host").join(removed, "row", "left")
         .withColumn("n_frequent_words", gone)
-        .withColumn("frequent_lines", F.coalesce("frequent_lines", F.array().cast("array<bigint>")))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (words - F.col("n_frequent_words") >= min_left * words))
         .drop("row")
@@ -135,7 +135,7 @@ def clean_documents(docs: DataFrame, host: str = "source", text: str = "text", *
     row, judged, frequent = (free_name(docs, name) for name in ("_row", "_judged", "_frequent"))
     stored = store(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
     asked = stored.select(F.col(row).alias("doc_id"), F.col(host).alias("host"), F.col(text).alias("text"))
-    verdicts = judge_documents(asked, host="host", **limits).filter("kept").select(
+    verdicts = judge_documents(asked, host="host", list_lines=True, **limits).filter("kept").select(
         F.col("doc_id").alias(judged), F.col("frequent_lines").alias(frequent))
     cleaned = F.when(F.size(frequent) > 0, without_lines(F.col(text), F.col(frequent))).otherwise(F.col(text))
     return stored.join(verdicts, F.col(row) == F.col(judged)).withColumn(text, cleaned).select(*docs.columns)
