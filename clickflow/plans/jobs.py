@@ -7,6 +7,7 @@ reports the rows it wrote, counted while writing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -17,7 +18,7 @@ from clickflow.functions.ordering import survivor_order
 from clickflow.functions.stages import load_stages
 from clickflow.functions.timeparse import utc_day
 from clickflow.model import RAW_SCHEMA, SILVER_COLUMNS, SURVIVOR_TIEBREAK
-from clickflow.operators import cleaning, metrics, reports
+from clickflow.operators import cleaning, erasure, metrics, reports
 from clickflow.plans.layout import Layout
 from clickflow.session import scratch_folder
 from clickflow.sources import json_events, lineage, tables
@@ -194,6 +195,28 @@ def refresh_daily_kpis(spark: SparkSession, kpis: str, silver: str, days: DataFr
         return tables.write_table(tables.read_table(spark, staged), kpis)
 
 
+def erase_users(spark: SparkSession, bronze: DataFrame, stream_bronze: DataFrame, silver: DataFrame, users: Sequence[str],
+                target: Layout) -> DataFrame:
+    """Write all layers without the rows about ``users`` to ``target``, and count what each layer lost and kept.
+
+    The reporting tables are rebuilt from the remaining clean events. The tables
+    read stay untouched, so an interrupted run can be repeated; drop them once ``target`` has taken their place.
+    """
+    layers = {"bronze": bronze, "stream_bronze": stream_bronze, "silver": silver}
+    with scratch_folder(spark, "erased-events") as staged:
+        tables.write_table(erasure.events_of(layers.values(), users), staged)
+        events = tables.read_table(spark, staged)
+        left = {name: erasure.without_users(rows, users, events) for name, rows in layers.items()}
+        kept = {
+            "bronze": tables.write_table(left["bronze"], target.bronze),
+            "stream_bronze": tables.write_table(left["stream_bronze"], target.stream_bronze),
+            "silver": tables.write_partitioned(left["silver"], target.silver),
+        }
+    build_gold(spark, target.silver, target.gold)
+    counts = [(name, rows.count() - kept[name], kept[name]) for name, rows in layers.items()]
+    return spark.createDataFrame(counts, "layer STRING, removed_rows BIGINT, kept_rows BIGINT")
+
+
 def validate_layers(spark: SparkSession, bronze: DataFrame, layout: Layout, stages=None) -> DataFrame:
     """Rebuild silver and gold from ``bronze`` and report each check of :func:`check_layers`."""
     tables.write_partitioned(cleaning.clean_events(bronze), layout.silver)

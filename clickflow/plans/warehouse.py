@@ -10,12 +10,13 @@ checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.functions.ordering import survivor_order_sql
 from clickflow.model import SILVER_COLUMNS, SURVIVOR_TIEBREAK
-from clickflow.operators import audience, cleaning, funnel, metrics, quality, ranking, reports
+from clickflow.operators import audience, cleaning, funnel, metrics, quality, ranking, repair, reports
 from clickflow.operators.cleaning import CLEAN_EVENTS_SQL, clean_events_sql, enriched_valid_sql, keep_first_sql
 from clickflow.operators.metrics import daily_kpis_sql
 from clickflow.plans import jobs
@@ -322,8 +323,18 @@ def refresh_daily_kpis_incremental(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_table(spark, kpis_path)
 
 
+def repair_mistyped_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Write the raw table with prices and quantities sent as text mended, and return it."""
+    path = Layout(work_dir(spark, "repair")).bronze
+    tables.write_table(repair.repair_mistyped_rows(_bronze(spark, root)), path)
+    return tables.read_table(spark, path)
 
 
+def erase_users(spark: SparkSession, root: str, users: Sequence[str] = ("user_1",)) -> DataFrame:
+    """Write every layer without the rows about ``users``; one row per layer with what it lost and kept."""
+    target = Layout(work_dir(spark, "erase"))
+    return jobs.erase_users(spark, _bronze(spark, root), _stream_bronze(spark, root), _silver(spark, root), users, target)
+
 # SQL stating the expected result (DuckDB, over the tables registered under their names) for
 # the reports that combine several steps.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NullType, StructType
 
 # Microsecond time text for JSON exports (Spark's default keeps milliseconds).
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -25,7 +25,10 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     Hive's default-partition folder. Filters on the partition column prune
     folders before any file is opened.
     """
-    return spark.read.option("basePath", path).parquet(path)
+    stored = spark.read.option("basePath", path).parquet(path)
+    # Where the NULL day is the only one, no folder name tells the column's type.
+    untyped = {f.name: F.col(f.name).cast("date") for f in stored.schema.fields if isinstance(f.dataType, NullType)}
+    return stored.withColumns(untyped) if untyped else stored
 
 
 def _is_missing_path(error: AnalysisException) -> bool:
