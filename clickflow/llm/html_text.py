@@ -38,6 +38,8 @@ UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE
 # An open element of these ends where one of the others starts.
 CLOSED_BY = {"p": BLOCKS - {"br"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
              "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
+# Elements that may stand in the page's head; text or any other element ends a head left open.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 # Elements that an end tag or an implied end doesn't reach beyond.
 WALLS = frozenset("html body table td th article section div main ul ol dl blockquote".split())
 
@@ -75,10 +77,12 @@ class PageParser(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         for at in range(len(self.open) - 1, 0, -1):
-            if tag in CLOSED_BY.get(self.open[at].tag, ()):
+            above = self.open[at].tag
+            if tag in CLOSED_BY.get(above, ()) or above == "head" and tag not in IN_HEAD:
                 del self.open[at:]
                 break
-            if self.open[at].tag in WALLS:
+            # What stands in these belongs to them, in the head too; only the body ends one left open.
+            if above in WALLS or above in ("noscript", "template") and tag != "body":
                 break
         element = Element(tag, dict(attrs), self.open[-1])
         self.open[-1].parts.append(element)
@@ -97,6 +101,8 @@ class PageParser(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self.open.pop()
         self.open[-1].parts.append(data)
 
 

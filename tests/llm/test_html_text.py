@@ -25,6 +25,11 @@ MENU = "<nav><ul>" + "".join(f'<li><a href="/{i}">Item {i}</a></li>' for i in ra
     # Menus and headers without an article element, and hidden text.
     (f"<body><header><p>{LONG}</p></header><h1>Title</h1><p>{LONG}</p><p style='display: none'>{LONG}</p>"
      "<ul><li><a href=/a>A</a> <li><a href=/b>B</a> <li><a href=/c>C</a></ul></body>", f"Title {STORY}"),
+    # The end tag of the head may be left out, and the body's start tag too.
+    (f"<html><head><title>T</title><body><p>{LONG}</p></body></html>", STORY),
+    (f"<html><head><meta charset=utf-8><title>T</title><p>{LONG}</p></html>", STORY),
+    ("<head><title>T</title>plain text", "plain text"),
+    (f"<head><noscript><img src=a><p>Turn scripts on</p></noscript><title>T</title><body><p>{LONG}</p></body>", STORY),
     ("", ""), (None, ""), ("<html><body></body></html>", ""), ("no markup  at all", "no markup at all"),
     ("<p>unclosed <b>tags", "unclosed tags"), ("<!-- only a comment -->", ""),
 ])
