@@ -158,12 +158,17 @@ def article_parts(root: Element) -> list[Element]:
         return [elements[marked[-1]][0]]
     for element, _ in elements:
         element.left_out |= element.is_link_list()
-    threshold = min(elements[i][0].density for i in way)
-    top = elements[way[-2] if len(way) > 1 and elements[way[-1]][0].tag == "html" else way[-1]][0]
-    chosen = elements[best][0]
-    siblings = [p for p in top.parts if not isinstance(p, str) and not p.left_out]
-    on_way = {id(elements[i][0]) for i in way}
-    return [p for p in siblings if id(p) in on_way or p.density >= threshold] if id(top) != id(chosen) else [top]
+    # The page's own html element stands in the parser's; without a body the inner one takes the body's place.
+    at = max((n for n, i in enumerate(way) if elements[i][0].tag == "body"),
+             default=next((n for n, i in enumerate(way) if elements[i][0].tag == "html"), len(way) - 1))
+    top = elements[way[at]][0]
+    if not at:
+        return [top]
+    threshold = min(elements[i][0].density for i in way[:at + 1])
+    inner = elements[way[at - 1]][0]
+    # The article's title may stand outside the element that holds its text.
+    return [p for p in top.parts if not isinstance(p, str) and not p.left_out
+            and (p is inner or p.density >= threshold or p.tag == "h1")]
 
 
 def block_text(parts: list[Element]) -> str:

@@ -25,6 +25,10 @@ MENU = "<nav><ul>" + "".join(f'<li><a href="/{i}">Item {i}</a></li>' for i in ra
     # Menus and headers without an article element, and hidden text.
     (f"<body><header><p>{LONG}</p></header><h1>Title</h1><p>{LONG}</p><p style='display: none'>{LONG}</p>"
      "<ul><li><a href=/a>A</a> <li><a href=/b>B</a> <li><a href=/c>C</a></ul></body>", f"Title {STORY}"),
+    # Notices, teasers and comments without a mark, on a page without an article element.
+    (f"<html><head><title>T</title></head><body><div>We store things. <a href=/ok>Fine</a></div><h1>Title</h1>"
+     f"<div><p>{LONG}</p><p>{LONG}</p></div><div><a href=/1>Ten tricks</a> read on</div><div><b>Ann</b> <i>today</i> Nice!</div>"
+     "</body></html>", f"Title {STORY} {STORY}"),
     # The end tag of the head may be left out, and the body's start tag too.
     (f"<html><head><title>T</title><body><p>{LONG}</p></body></html>", STORY),
     (f"<html><head><meta charset=utf-8><title>T</title><p>{LONG}</p></html>", STORY),
