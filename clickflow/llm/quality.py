@@ -6,13 +6,18 @@ layout). Both start from the labelled documents. In each round each of them labe
 the unlabelled documents it is surest of, and the other learns from these.
 Both are then calibrated on labelled documents that neither has seen, and their
 odds are multiplied to score every document.
+
+All documents take part: Spark scores them in each round and adds up the gradients
+and curvatures that the classifiers are fitted from. No document's features leave
+the executors.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -102,41 +107,6 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def co_train(content: np.ndarray, page: np.ndarray, labels: np.ndarray, rounds: int = 3, share: float = 0.1) -> QualityModel:
-    """Fit both views; ``labels`` are 1, 0, or -1 for an unlabelled row.
-
-    Every third labelled row is kept for calibration. In each round each view hands over the
-    ``share`` of the unlabelled rows it is surest of, in the classes' proportions.
-    """
-    labelled, pool = np.flatnonzero(labels >= 0), np.flatnonzero(labels < 0)
-    if not len(labelled):
-        return QualityModel(Logistic(np.zeros(content.shape[1]), 0.0), Logistic(np.zeros(page.shape[1]), 0.0), 0.0)
-    good = (labels[labelled].sum() + 1) / (len(labelled) + 2)
-    prior = float(np.log(good / (1 - good)))
-    if len(set(labels[labelled])) < 2:
-        return QualityModel(Logistic(np.zeros(content.shape[1]), prior), Logistic(np.zeros(page.shape[1]), prior), prior)
-    held = labelled[::3] if len(labelled) >= 30 else labelled
-    taught = np.setdiff1d(labelled, held) if len(labelled) >= 30 else labelled
-    views = (content, page)
-    known = [dict(zip(taught, labels[taught])) for _ in views]
-    fit = lambda view, own: Logistic.fit(view[list(own)], np.array(list(own.values()), np.float32))
-    models = [fit(view, own) for view, own in zip(views, known)]
-    for _ in range(rounds):
-        for view, model, other in zip(views, models, reversed(known)):
-            free = np.array([i for i in pool if i not in other], int)
-            if not len(free):
-                continue
-            ranked = free[np.argsort(model.odds(view[free]), kind="stable")]
-            best, worst = round(share * len(pool) * good), round(share * len(pool) * (1 - good))
-            other.update(dict.fromkeys(ranked[:worst], 0) | dict.fromkeys(ranked[len(ranked) - best:], 1))
-        models = [fit(view, own) for view, own in zip(views, known)]
-    calibrated = []
-    for view, model in zip(views, models):
-        by = Logistic.fit(model.odds(view[held])[:, None], labels[held].astype(np.float32), penalty=1e-3)
-        calibrated.append(Logistic(model.weights * by.weights[0], float(model.bias * by.weights[0] + by.bias)))
-    return QualityModel(*calibrated, prior)
-
-
 def _views(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     texts = batch["text"].fillna("").tolist()
     return content_view(texts), page_view(texts, batch["source"].tolist(), batch["lang"].tolist())
@@ -148,28 +118,188 @@ def document_views(text: str = "text", source: str = "source", language: str = "
                     F.col(language).cast("string").alias("lang"))
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "quality", labelled_rows: int = 3_000,
-          unlabelled_rows: int = 3_000) -> QualityModel:
-    """Co-train on a sample of documents, picked by a hash of doc_id: at most so many labelled and unlabelled ones."""
-    order = lambda: (F.xxhash64("doc_id"), F.col("doc_id"))
+WIDTHS = ((1 << BITS) + 2, SOURCES + LANGUAGES + 6)
+
+
+@dataclass(frozen=True)
+class Lesson:
+    """What view number ``teacher`` taught the other: rows up to the log-odds ``low`` are poor, those from ``high`` on good."""
+
+    teacher: int
+    model: Logistic
+    low: float
+    high: float
+
+
+def _unpacked(batch: pd.DataFrame) -> list[np.ndarray]:
+    """Both views of stored rows."""
+    both = np.frombuffer(b"".join(batch["views"]), np.float16).reshape(len(batch), sum(WIDTHS)).astype(np.float32)
+    return np.split(both, [WIDTHS[0]], axis=1)
+
+
+def _sureness(model: Logistic, view: np.ndarray, batch: pd.DataFrame) -> np.ndarray:
+    """Log-odds, those of equal rows told apart by a little."""
+    return model.odds(view) + 1e-3 * (batch["hash"].to_numpy() % 1000) / 1000
+
+
+def _known(views: list[np.ndarray], batch: pd.DataFrame, lessons: list[Lesson]) -> list[np.ndarray]:
+    """For each view the labels it learns from: those given and those the other view taught it; -1 for none."""
+    known = [batch["label"].to_numpy().copy() for _ in views]
+    for lesson in lessons:
+        odds, taught = _sureness(lesson.model, views[lesson.teacher], batch), known[1 - lesson.teacher]
+        free = taught < 0
+        taught[free & (odds <= lesson.low)] = 0
+        taught[free & (odds >= lesson.high)] = 1
+    return known
+
+
+def _total(rows: DataFrame, size: int, part: Callable[[pd.DataFrame], np.ndarray], kind: type = np.float32) -> np.ndarray:
+    """Sum of ``part`` (``size`` numbers) over all batches of ``rows``, added up by the executors."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(size)
+        for batch in batches:
+            if len(batch):
+                total += part(batch)
+        yield pd.DataFrame({"total": [total.astype(kind).tobytes()]})
+
+    parts = rows.mapInPandas(run, "total binary").rdd.map(lambda r: np.frombuffer(r["total"], kind))
+    return parts.treeAggregate(np.zeros(size, kind), add, add).astype(float)
+
+
+def _fit(rows: DataFrame, lessons: list[Lesson], mean: np.ndarray, scale: np.ndarray, weights: list[np.ndarray],
+         trust: float, penalty: float = 1e-2, steps: int = 12) -> list[np.ndarray]:
+    """Newton's method for both views at once, from ``weights`` on; inputs are standardised, the last weight is the bias."""
+    sizes = [width + 1 for width in WIDTHS]
+    corners = [np.triu_indices(size) for size in sizes]
+    # For each view: weight of the rows, loss, gradient and the upper half of the curvature.
+    lengths = [2 + size + len(corner[0]) for size, corner in zip(sizes, corners)]
+    means, scales = np.split(mean, [WIDTHS[0]]), np.split(scale, [WIDTHS[0]])
+    last: list[tuple[float, np.ndarray] | None] = [None, None]
+    weights, done = list(weights), [False, False]
+    for _ in range(steps):
+        at = list(weights)
+
+        def part(batch: pd.DataFrame) -> np.ndarray:
+            views, found = _unpacked(batch), []
+            for view, known, w, m, s, corner in zip(views, _known(views, batch, lessons), at, means, scales, corners):
+                used = known >= 0
+                # A document counts in full if its label was given, else by how far taught labels are trusted.
+                counts = np.where(batch["label"].to_numpy()[used] >= 0, 1.0, trust).astype(np.float32)
+                x = np.c_[(view[used] - m) / s, np.ones(used.sum())].astype(np.float32)
+                z = x @ w
+                p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+                curved = (x * (counts * p * (1 - p))[:, None].astype(np.float32)).T @ x
+                found += [[counts.sum(), counts @ (np.logaddexp(0, z) - known[used] * z)], x.T @ (counts * (p - known[used])),
+                          curved[corner]]
+            return np.concatenate(found)
+
+        for i, sums_of in enumerate(np.split(_total(rows, sum(lengths), part), [lengths[0]])):
+            if done[i]:
+                continue
+            size, w = sizes[i], weights[i]
+            count, pull = max(sums_of[0], 1), np.r_[np.full(size - 1, penalty), 1e-6]
+            loss = sums_of[1] / count + (pull * w * w).sum() / 2
+            if last[i] and loss > last[i][0] + 1e-6:
+                # Too far: half the way back.
+                weights[i] = (w + last[i][1]) / 2
+                continue
+            done[i] = bool(last[i]) and last[i][0] - loss < 1e-4
+            last[i] = loss, w
+            curve = np.zeros((size, size))
+            curve[corners[i]] = sums_of[2 + size:] / count
+            curve += np.triu(curve, 1).T + np.diag(pull)
+            weights[i] = w - np.linalg.solve(curve, sums_of[2:2 + size] / count + pull * w)
+        if all(done):
+            break
+    return weights
+
+
+def co_train(rows: DataFrame, good: float, rounds: int = 3, share: float = 0.1,
+             trust: float = 0.02) -> list[Logistic]:
+    """Fit both views on all of ``rows``: views, hash, and label (1, 0, or -1 for an unlabelled row).
+
+    In each round each view hands over the ``share`` of the unlabelled rows it is surest of, in the classes'
+    proportions: ``good`` is the share of class 1. A taught label counts ``trust`` times as much as a given one:
+    the views err together more often than by chance, and at full weight taught errors outweigh the given labels.
+    """
+    width = sum(WIDTHS)
+
+    def moments(batch: pd.DataFrame) -> np.ndarray:
+        both = np.hstack(_unpacked(batch)).astype(float)
+        return np.r_[len(both), (batch["label"] < 0).sum(), both.sum(axis=0), (both * both).sum(axis=0)]
+
+    count, unlabelled, *moment = _total(rows, 2 + 2 * width, moments, np.float64)
+    mean, square = np.split(np.array(moment) / max(count, 1), 2)
+    scale = np.sqrt(np.maximum(square - mean * mean, 0)) + 1e-6
+
+    def models(weights: list[np.ndarray]) -> list[Logistic]:
+        parts = zip(weights, np.split(mean, [WIDTHS[0]]), np.split(scale, [WIDTHS[0]]))
+        return [Logistic(w[:-1] / s, float(w[-1] - m @ (w[:-1] / s))) for w, m, s in parts]
+
+    lessons: list[Lesson] = []
+    weights = _fit(rows, lessons, mean, scale, [np.zeros(width + 1) for width in WIDTHS], trust)
+    for done in range(rounds if unlabelled else 0):
+        now, before = models(weights), list(lessons)
+
+        def free_odds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                views = _unpacked(batch)
+                known = _known(views, batch, before)
+                yield pd.DataFrame({f"by{i}": pd.Series(_sureness(now[i], views[i], batch)).where(known[1 - i] < 0)
+                                    for i in (0, 1)})
+
+        # The shares are of all unlabelled rows; earlier rounds have taken some of them.
+        left = 1 - done * share
+        cuts = [share * (1 - good) / left, 1 - share * good / left]
+        found = rows.filter("label < 0").mapInPandas(free_odds, "by0 double, by1 double").agg(
+            *(F.percentile_approx(f"by{i}", cuts, 10_000) for i in (0, 1))).first()
+        lessons += [Lesson(i, now[i], *found[i]) for i in (0, 1) if found[i]]
+        weights = _fit(rows, lessons, mean, scale, weights, trust)
+    return models(weights)
+
+
+def train(docs: DataFrame, labels: DataFrame, label: str = "quality", calibration_rows: int = 100_000) -> QualityModel:
+    """Co-train on all documents, but for a third of the labelled ones, picked by a hash of doc_id.
+
+    Both views are calibrated on these, on about ``calibration_rows`` of them at most: two numbers are fitted for each view.
+    """
     known = labels.filter(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.min(label).cast("int").alias("label"))
-    taught = docs.select("doc_id").join(known, "doc_id").orderBy(*order()).limit(labelled_rows)
-    pool = (docs.select("doc_id").filter(F.col("doc_id").isNotNull()).join(known, "doc_id", "left_anti")
-            .orderBy(*order()).limit(unlabelled_rows).withColumn("label", F.lit(-1)))
-    picked = store(taught.unionByName(pool), "training-rows")
-
-    @F.pandas_udf("content array<float>, page array<float>")
-    def features(batch: pd.DataFrame) -> pd.DataFrame:
-        content, page = _views(batch)
-        return pd.DataFrame({"content": list(content), "page": list(page)})
-
-    rows = docs.join(picked, "doc_id").select("doc_id", "label", features(document_views()).alias("f")).select(
-        "doc_id", "label", "f.*").toPandas().sort_values("doc_id", kind="stable")
-    if not len(rows):
-        return co_train(*_views(pd.DataFrame({"text": [""], "source": [None], "lang": [None]})), np.array([-1]))
-    # Rows in hashed order, so that those kept for calibration are like the others.
-    rows = rows.sample(frac=1.0, random_state=0)
-    return co_train(np.stack(rows["content"]), np.stack(rows["page"]), rows["label"].to_numpy())
+
+    @F.pandas_udf("binary")
+    def views(batch: pd.DataFrame) -> pd.Series:
+        # Longer words than half precision can hold are as odd as the longest it can.
+        both = np.minimum(np.hstack(_views(batch)), 60_000).astype(np.float16)
+        return pd.Series([row.tobytes() for row in both], dtype=object)
+
+    rows = store(docs.select("doc_id", views(document_views()).alias("views")).join(known, "doc_id", "left").select(
+        "views", F.coalesce("label", F.lit(-1)).alias("label"), F.xxhash64("doc_id").alias("hash")), "document-views")
+    third = F.pmod("hash", F.lit(3)) == 0
+    sizes = {(r["label"], r["third"]): r["count"]
+             for r in rows.filter("label >= 0").groupBy("label", third.alias("third")).count().collect()}
+    of = lambda label: sum(n for (own, _), n in sizes.items() if own == label)
+    good = (of(1) + 1) / (of(0) + of(1) + 2)
+    prior = float(np.log(good / (1 - good)))
+    if not (of(0) and of(1)):
+        return QualityModel(*(Logistic(np.zeros(width), prior) for width in WIDTHS), prior)
+    # Few labels serve for both.
+    apart = len(sizes) == 4 and of(0) + of(1) >= 30
+    held = (F.col("label") >= 0) & (third if apart else F.lit(True))
+    models = co_train(rows.filter(~held) if apart else rows, good)
+
+    def odds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"label": batch["label"]} | {
+                f"by{i}": model.odds(view) for i, (model, view) in enumerate(zip(models, _unpacked(batch)))})
+
+    part = min(1.0, calibration_rows / sum(n for (_, own), n in sizes.items() if own or not apart))
+    seen = rows.filter(held & (F.pmod(F.xxhash64("hash"), F.lit(1 << 20)) < part * (1 << 20))).mapInPandas(
+        odds, "label int, by0 double, by1 double").toPandas()
+    calibrated = []
+    for i, model in enumerate(models):
+        by = Logistic.fit(seen[[f"by{i}"]].to_numpy(), seen["label"].to_numpy(np.float32), penalty=1e-3)
+        calibrated.append(Logistic(model.weights * by.weights[0], float(model.bias * by.weights[0] + by.bias)))
+    return QualityModel(*calibrated, prior)
 
 
 def quality_score(model: QualityModel, docs: DataFrame) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -57,6 +58,17 @@ def test_quality_of_unseen_documents(spark):
     assert quality.keep_good(docs, labels).columns == docs.columns
 
 
+def test_quality_is_learned_from_all_unlabelled_documents(spark):
+    rng = random.Random(5)
+    text = lambda good: " ".join(w if good else f"{w.upper()}!!" for w in rng.choices(WORDS["en"], k=8))
+    ids = [r.id for r in spark.range(4_000).orderBy(F.xxhash64("id")).collect()]
+    # A source whose documents come last in hashed order, none of them labelled.
+    table = [(i, text(i % 3 > 0), "en", "late" if at >= 3_600 else "early", None) for at, i in enumerate(ids)]
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in ids[:300]], "doc_id long, quality int")
+    model = quality.train(spark.createDataFrame(table, DOCUMENTS), labels)
+    assert model.page.weights[zlib.crc32(b"late") % quality.SOURCES] != 0
+
+
 def test_quality_without_usable_labels(spark, docs, no_docs):
     none = spark.createDataFrame([], "doc_id long, quality int")
     odd = spark.createDataFrame([(1, 1), (1, 1), (7, None), (None, 0), (8, 1), (99, 0)], "doc_id long, quality int")
