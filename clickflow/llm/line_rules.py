@@ -63,24 +63,25 @@ def text_figures(text: Column) -> Column:
 
 
 def hashed_lines(text: Column) -> Column:
-    """The text's lines as (hash, words): lower case, digits as one, white space and punctuation dropped from the hash."""
+    """The text's lines as (hash, words, chars): lower case, digits as one, white space and punctuation dropped from hash and chars."""
     plain = lambda line: F.regexp_replace(F.regexp_replace(F.lower(line), r"\p{N}+", "0"), r"[\s\p{P}\p{S}]+", " ")
     return F.filter(
-        F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.struct(
-            F.xxhash64(F.trim(plain(line))).alias("line"), F.size(words_of(line)).alias("words"))),
+        F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: once(F.trim(plain(line)), lambda bare: F.struct(
+            F.xxhash64(bare).alias("line"), F.size(words_of(line)).alias("words"), F.length(bare).alias("chars")))),
         lambda line: line["words"] > 0,
     )
 
 
 def judge_documents(docs: DataFrame, host: str = "source", text: str = "text", min_words: int = 50,
                     max_repeated: float = 0.5, min_documents: int = 20, max_share: float = 0.02,
-                    min_left: float = 0.3, list_lines: bool = False) -> DataFrame:
+                    min_left: float = 0.3, long_line: int = 60, list_lines: bool = False) -> DataFrame:
     """The figures of every document, and whether it is ``kept``.
 
     A document fails by itself (``base_failed``) with fewer than ``min_words``
     words or more than ``max_repeated`` of them in repeated windows. A line is
-    frequent on a host if at least ``min_documents`` of its documents, and more
-    than ``max_share`` of them, hold it. A document whose other lines keep
+    frequent on a host if at least ``min_documents`` of its documents hold it. Lines
+    under ``long_line`` characters recur by chance, and the more the larger the host: more than
+    ``max_share`` of its documents must hold these too. A document whose other lines keep
     less than ``min_left`` of its words is depleted and not kept.
 
     Returns doc_id, the figures, base_failed, n_frequent_words and kept, one row per
@@ -95,12 +96,16 @@ def judge_documents(docs: DataFrame, host: str = "source", text: str = "text", m
     )
     held = judged.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.line", "l.words")
     # A document counts once for a line it repeats.
-    once = judged.select("host", F.explode(F.array_distinct(F.col("lines.line"))).alias("line"))
+    different = lambda long: F.transform(
+        F.array_distinct(F.transform(F.filter("lines", lambda l: (l["chars"] >= long_line) == F.lit(long)), lambda l: l["line"])),
+        lambda line: F.struct(line.alias("line"), F.lit(long).alias("long")))
+    single = judged.select("host", F.explode(F.concat(different(True), different(False))).alias("l")).select("host", "l.*")
     documents = judged.groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
-    counts = once.groupBy("host", "line").agg(F.count(F.lit(1)).alias("holders")).filter(F.col("holders") >= min_documents)
+    counts = single.groupBy("host", "line").agg(F.count(F.lit(1)).alias("holders"), F.max("long").alias("long")).filter(
+        F.col("holders") >= min_documents)
     same_host = counts["host"].eqNullSafe(documents["host"])
     frequent = store(
-        counts.join(documents, same_host).filter(F.col("holders") > max_share * F.col("documents"))
+        counts.join(documents, same_host).filter(F.col("long") | (F.col("holders") > max_share * F.col("documents")))
         .select(counts["host"].alias("on_host"), F.col("line").alias("frequent")),
         "frequent-lines",
     )

@@ -48,6 +48,15 @@ def test_documents_of_shared_lines_are_depleted(spark):
     assert cleaned == {n: own(n) for n in range(100) if n % 10} | {1000 + n: menu for n in range(3)}
 
 
+def test_long_lines_are_frequent_on_a_host_of_any_size(spark):
+    notice = "This passage is long enough that documents share it only if it was copied into them."
+    letters = lambda n: "".join("abcdefghij"[int(d)] for d in str(n))
+    table = [(n, f"{notice}\nRead more\nown {letters(n)}" if n < 20 else f"own {letters(n)}", "en", "large", 0) for n in range(1_100)]
+    found = line_rules.judge_documents(spark.createDataFrame(table, DOCUMENTS)).collect()
+    # The short line stands in as many documents, too few for a host of this size.
+    assert {r.doc_id: r.n_frequent_words for r in found} == {n: len(notice.split()) * (n < 20) for n in range(1_100)}
+
+
 def licence_places(text):
     words = LICENCE_WORD.findall((text or "").translate(TO_LOWER))
     places = [(i, s.label) for s in licenses.STATEMENTS if s.base for i in range(len(words))
