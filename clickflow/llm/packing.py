@@ -5,7 +5,7 @@ where pieces of equal length are interchangeable: the whole corpus is
 described by how many pieces there are of each length, a table no longer than a
 sequence. Fillings are planned on that table by bin completion, a
 branch-and-bound search over ways to complete the bin of the largest piece, with
-best-fit packings as the plans to beat. Spark tokenises the texts, numbers the
+best-fit and fullest-fit packings as the plans to beat. Spark tokenises the texts, numbers the
 pieces of each length and looks up every piece's place in the plan.
 """
 
@@ -136,6 +136,37 @@ def best_fit(counts: dict[int, int], capacity: int) -> Plan:
     return Plan({filling: n for bins in open_bins.values() for filling, n in bins.items() if filling})
 
 
+def fullest_fit(counts: dict[int, int], capacity: int) -> Plan:
+    """Around the largest piece left, always the pieces that fill its sequence most; larger ones are taken first."""
+    left = {x: counts[x] for x in sorted(counts, reverse=True) if counts[x]}
+    plan = Plan()
+    while left:
+        largest = next(iter(left))
+        gap = capacity - largest
+        # Bit i of ``sums`` says whether some pieces are i long together.
+        sums, taken = 1, []
+        for x, n in left.items():
+            for _ in range(min(n - (x == largest), gap // x)):
+                taken.append((x, sums))
+                sums |= sums << x & (2 << gap) - 1
+            if sums >> gap:
+                break
+        rest, filling = sums.bit_length() - 1, []
+        for x, before in reversed(taken):
+            if not before >> rest & 1:
+                filling.append(x)
+                rest -= x
+        whole = (largest, *reversed(filling))
+        used = Counter(whole)
+        times = min(left[x] // n for x, n in used.items())
+        plan[whole] += times
+        for x, n in used.items():
+            left[x] -= times * n
+            if not left[x]:
+                del left[x]
+    return plan
+
+
 def completions(counts: dict[int, int], gap: int, width: int, steps: int = 2_000) -> list[tuple[int, ...]]:
     """Up to ``width`` undominated ways to fill ``gap``, fullest first.
 
@@ -169,17 +200,21 @@ def completions(counts: dict[int, int], gap: int, width: int, steps: int = 2_000
     return [chosen for room, chosen in dict.fromkeys(found) if not dominated(room, chosen)][:width] or [()]
 
 
-def complete_bins(counts: dict[int, int], capacity: int, nodes: int = 400, width: int = 3) -> Plan:
-    """A plan of as few sequences as the search finds; best-fit plans are the ones to beat.
+def complete_bins(counts: dict[int, int], capacity: int, nodes: int | None = None, width: int = 3) -> Plan:
+    """A plan of as few sequences as the search finds; best-fit and fullest-fit plans are the ones to beat.
 
     Each step takes the largest piece left and tries the undominated fillings around it,
     each for as many sequences as there are pieces for. A branch ends when the tokens
     left over so far leave no way to fewer sequences than the best plan known. The
-    search ends at the lower bound, or after ``nodes`` steps with the best plan so far.
+    search ends at the lower bound, or after ``nodes`` steps with the best plan so far. By default
+    these are enough for several branches to end, since a branch takes at most about one for each length.
     """
+    nodes = nodes or max(400, 2 * len(counts))
     total = sum(x * n for x, n in counts.items())
     bound = -(-total // capacity)
     best = best_fit(counts, capacity)
+    if best.total() > bound:
+        best = min(best, fullest_fit(counts, capacity), key=Plan.total)
     stack = [(dict(counts), Plan(), total)]
     while stack and nodes and best.total() > bound:
         nodes -= 1
