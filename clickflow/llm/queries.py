@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import html_text, language, licenses, line_rules, mixing, neighbors, packing, sharding, simhash
+from clickflow.llm import class_lm, html_text, language, licenses, line_rules, mixing, neighbors, packing, sharding, simhash
 from clickflow.llm import quality as quality_model
 
 
@@ -59,6 +59,14 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a language model learned from six sevenths of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 7 == 2
+    scored = class_lm.score_texts(docs, ~held_out)
+    return scored.select("doc_id", (~F.col("trained")).alias("held_out"), *scored.columns[2:])
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return neighbors.search(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
