@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql.types import StructType
@@ -21,7 +22,7 @@ from clickflow.model import RAW_SCHEMA, SILVER_COLUMNS, SURVIVOR_TIEBREAK
 from clickflow.operators import cleaning, erasure, metrics, reports
 from clickflow.plans.layout import Layout
 from clickflow.session import scratch_folder
-from clickflow.sources import json_events, lineage, tables
+from clickflow.sources import json_events, lineage, swaps, tables
 
 GOLD_TABLES = ("daily_kpis", "funnel_metrics", "product_metrics")
 
@@ -103,17 +104,29 @@ def merge_into_silver(spark: SparkSession, silver: str, batch: DataFrame) -> dic
 
     The batch is cleaned once and stacked with the silver rows of its event
     ids; one window ranks the rows of each event id by the usual order, present rows first
-    among equals. Days where a present row loses or a new row wins are rebuilt in
-    a scratch folder and swapped in with a dynamic partition overwrite, so all
-    other day folders stay untouched. Merging the same batch again changes
-    nothing, and completes a merge that stopped half-way: an event left in two days
-    loses one of its rows. Returns the affected days (a DataFrame of ``event_date``) and the rows written.
+    among equals. Days where a present row loses or a new row wins are rebuilt beside
+    the table and swapped in with a dynamic partition overwrite, so all
+    other day folders stay untouched. If the swap fails half-way, the rebuilt days stay, and the next merge
+    (or :func:`finish_merges`) swaps them in first. Merging the same batch again changes nothing.
+    Returns the affected days (a DataFrame of ``event_date``), those of a merge finished first
+    included, and the rows written.
     """
-    with scratch_folder(spark, "merge") as staging:
-        return _merge(spark, silver, batch, staging)
+    earlier = finish_merges(spark, silver)
+    with scratch_folder(spark, "merge") as staging, swaps.replacing(spark, silver, partial(_put_days, spark, silver)) as swap:
+        days, rows = _rebuild_days(spark, silver, batch, staging, swap)
+    days = days.unionByName(earlier).distinct()
+    return {"days": spark.createDataFrame(days.collect(), days.schema), "rows": rows}
 
 
-def _merge(spark: SparkSession, silver: str, batch: DataFrame, staging: str) -> dict:
+def finish_merges(spark: SparkSession, silver: str) -> DataFrame:
+    """Swap in the days that an interrupted merge has rebuilt; returns them (``event_date``)."""
+    found = []
+    for folder in swaps.finish(spark, silver, partial(_put_days, spark, silver)):
+        found += tables.read_table(spark, f"{folder}/days").collect()
+    return spark.createDataFrame(found, "event_date DATE")
+
+
+def _rebuild_days(spark: SparkSession, silver: str, batch: DataFrame, staging: str, swap: str) -> tuple[DataFrame, int]:
     current = tables.read_partitioned(spark, silver).select(*SILVER_COLUMNS)
     batch_path = f"{staging}/batch"
     tables.write_table(cleaning.clean_events(batch).select(*SILVER_COLUMNS), batch_path)
@@ -133,13 +146,21 @@ def _merge(spark: SparkSession, silver: str, batch: DataFrame, staging: str) ->
     in_days = day_filter(days)
     kept = current.filter(in_days).join(staged.select("event_id"), "event_id", "left_anti")
     rebuilt = kept.unionByName(staged.filter("_wins").select(*SILVER_COLUMNS).filter(in_days))
-    rebuilt_path = f"{staging}/rebuilt"
-    rows = tables.write_partitioned(rebuilt, rebuilt_path)
-    if rows:
-        tables.write_partitioned(tables.read_partitioned(spark, rebuilt_path).select(*SILVER_COLUMNS), silver,
-                                 dynamic=True)
-    _empty_days(spark, silver, days, rebuilt_path if rows else None, current.schema)
-    return {"days": days, "rows": rows}
+    rows = tables.write_partitioned(rebuilt, f"{swap}/rows")
+    tables.write_table(days, f"{swap}/days")
+    return days, rows
+
+
+def _put_days(spark: SparkSession, silver: str, swap: str) -> None:
+    """Replace the days listed in ``swap`` by their rebuilt rows."""
+    days, rows = tables.read_table(spark, f"{swap}/days"), f"{swap}/rows"
+    # Where every touched day is left without rows, there are no folders to read columns from.
+    if tables.read_table(spark, rows, StructType().add("event_id", "string")).isEmpty():
+        _empty_days(spark, silver, days, None, tables.read_partitioned(spark, silver).schema)
+        return
+    rebuilt = tables.read_partitioned(spark, rows).select(*SILVER_COLUMNS)
+    tables.write_partitioned(rebuilt, silver, dynamic=True)
+    _empty_days(spark, silver, days, rows, rebuilt.schema)
 
 
 def day_filter(days: DataFrame):
@@ -183,16 +204,21 @@ def refresh_daily_kpis(spark: SparkSession, kpis: str, silver: str, days: DataFr
     """Recompute the daily KPI rows of ``days`` only; other days are kept as written.
 
     Only the silver partitions of those days are scanned (the day list prunes
-    partitions); the small KPI table is rewritten through a scratch folder.
+    partitions). The small KPI table is written whole beside the old one first, so that a
+    failed overwrite loses nothing: the next refresh finishes it.
     """
+
+    def put(swap: str) -> None:
+        tables.write_table(tables.read_table(spark, f"{swap}/rows"), kpis)
+
+    swaps.finish(spark, kpis, put)
     old = tables.read_table(spark, kpis)
     in_days = day_filter(days)
     touched = tables.read_partitioned(spark, silver).filter(in_days)
     kept = old.filter(~in_days)
     fresh = kept.unionByName(metrics.daily_kpis(touched))
-    with scratch_folder(spark, "kpis") as staged:
-        tables.write_table(fresh, staged)
-        return tables.write_table(tables.read_table(spark, staged), kpis)
+    with swaps.replacing(spark, kpis, put) as swap:
+        return tables.write_table(fresh, f"{swap}/rows")
 
 
 def erase_users(spark: SparkSession, bronze: DataFrame, stream_bronze: DataFrame, silver: DataFrame, users: Sequence[str],

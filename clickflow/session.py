@@ -68,6 +68,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` for the Hadoop file system that holds it, and that file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the same run made."""
+    folder, fs = hadoop_path(spark, path)
+    fs.delete(folder, True)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
     """A fresh folder under the shared root for tables that only one run needs; deleted when the run ends."""
@@ -75,8 +87,7 @@ def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        delete_folder(spark, path)
 
 
 @contextmanager
