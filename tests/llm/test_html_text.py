@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from time import process_time
+
 import pytest
 
 from clickflow.llm.html_text import extract_text, main_text
@@ -34,6 +36,19 @@ MENU = "<nav><ul>" + "".join(f'<li><a href="/{i}">Item {i}</a></li>' for i in ra
     (f"<html><head><meta charset=utf-8><title>T</title><p>{LONG}</p></html>", STORY),
     ("<head><title>T</title>plain text", "plain text"),
     (f"<head><noscript><img src=a><p>Turn scripts on</p></noscript><title>T</title><body><p>{LONG}</p></body>", STORY),
+    # Frames around the page that are named for the layout, and headings and sections named for what they say.
+    (f"<body><div class='content has-sidebar'><article><p>{LONG}</p></article></div></body>", STORY),
+    (f"<body><div class='page-with-sidebar no-sidebar'><article><p>{LONG}</p></article></div></body>", STORY),
+    (f"<body><div id=menu-left class=sidebar-layout><p>{LONG}</p></div></body>", STORY),
+    (f"<body><form action=/><div id=menu><a href=/>Home</a></div><article><p>{LONG}</p></article></form></body>", STORY),
+    (f"<article><h2 id='share-prices'>Prices</h2><p>{LONG}</p><h2 id='navigation-at-sea'>Sea</h2><section id='related-work'><p>Work"
+     f"</p></section><div class='related'>More</div></article>", f"Prices {STORY} Sea Work"),
+    # Density tells the article from teasers that come first, with and without a main element.
+    (f"<body><article><a href=/1>Ten tricks</a> read on</article><article><p>{LONG}</p></article></body>", STORY),
+    (f"<body><main><article><a href=/1>Ten tricks</a> read on</article><article><p>{LONG}</p></article></main></body>", STORY),
+    # One wrapper around the whole page changes nothing.
+    (f"<html><body><div><div><div>We store things. <a href=/ok>Fine</a></div><h1>Title</h1><div><p>{LONG}</p><p>{LONG}</p></div>"
+     "<div><b>Ann</b> <i>today</i> Nice!</div></div></div></body></html>", f"Title {STORY} {STORY}"),
     ("", ""), (None, ""), ("<html><body></body></html>", ""), ("no markup  at all", "no markup at all"),
     ("<p>unclosed <b>tags", "unclosed tags"), ("<!-- only a comment -->", ""),
 ])
@@ -41,6 +56,17 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("tag", ["<span>", "<div>", "<p><b>", "<li><i>", "<x></y>"])
+def test_unclosed_tags_take_linear_time(tag):
+    """Eight times the tags take about eight times as long, where a walk through all open elements would take 64."""
+    took = []
+    for tags in (12_500, 100_000):
+        start = process_time()
+        assert main_text(tag * tags + "text") == "text"
+        took.append(process_time() - start)
+    assert took[1] < 24 * took[0]
+
+
 def test_pages_keep_their_rows(spark):
     deep = "<div>" * 5_000 + LONG + "</div>" * 5_000
     pages = spark.createDataFrame([(1, "u", deep), (1, "u", deep), (2, None, None), (None, "v", "<p>ünï</p>")],
