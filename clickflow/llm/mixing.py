@@ -77,10 +77,10 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 42, by: str = "so
     that name is replaced). Documents drawn 0 times are absent. Rows equal in
     ``key`` and ``text`` get equal draws. Empty input gives an empty result.
     """
-    mean, identity, count, order = (free_name(docs, n) for n in ("_mean", "_identity", "_count", "_order"))
+    mean, identity, count, order, mixed = (free_name(docs, n) for n in ("_mean", "_identity", "_count", "_order", "_mixed"))
     pieces = F.greatest(F.ceil(F.col("rate") / LARGEST_MEAN), F.lit(1)).cast("int")
     drawn = rates.select(
-        F.col("source").alias("_mixed"),
+        F.col("source").alias(mixed),
         F.struct(pieces.alias("pieces"), _distribution(F.col("rate") / pieces).alias("upto")).alias(mean),
     )
     draws = F.transform(F.sequence(F.lit(1), F.col(f"{mean}.pieces")),
@@ -88,7 +88,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 42, by: str = "so
     copies = F.aggregate(draws, F.lit(0), lambda n, u: n + F.size(F.filter(F.col(f"{mean}.upto"), lambda p: p <= u)))
     kept = without(docs, "copy")
     return (
-        docs.join(drawn, F.col(by).eqNullSafe(F.col("_mixed")))
+        docs.join(drawn, F.col(by).eqNullSafe(F.col(mixed)))
         .withColumn(identity, F.xxhash64(F.lit(seed), F.col(key), F.col(text)))
         .withColumn(count, copies)
         .filter(F.col(count) > 0)
