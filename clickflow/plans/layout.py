@@ -31,6 +31,16 @@ class Layout:
         """The checkpoint that belongs to the streaming bronze sink; never reuse one without the other."""
         return self._path("_checkpoints", "stream_bronze")
 
+    @property
+    def stream_batches(self) -> str:
+        """Streaming bronze kept as one folder per micro-batch, which can be compacted."""
+        return self._path("bronze", "stream_batches")
+
+    @property
+    def batches_checkpoint(self) -> str:
+        """The checkpoint that belongs to :attr:`stream_batches`."""
+        return self._path("_checkpoints", "stream_batches")
+
     @property
     def quarantine(self) -> str:
         return self._path("bronze", "quarantine")

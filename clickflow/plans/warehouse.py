@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.functions.ordering import survivor_order_sql
 from clickflow.model import SILVER_COLUMNS, SURVIVOR_TIEBREAK
-from clickflow.operators import audience, cleaning, funnel, metrics, quality, ranking, repair, reports
+from clickflow.operators import attribution, audience, cleaning, funnel, metrics, overlap, quality, ranking, related, repair, reports
 from clickflow.operators.cleaning import CLEAN_EVENTS_SQL, clean_events_sql, enriched_valid_sql, keep_first_sql
 from clickflow.operators.metrics import daily_kpis_sql
 from clickflow.plans import jobs
 from clickflow.plans.layout import Layout
 from clickflow.session import work_dir
 from clickflow.sources import tables
-from clickflow.streaming import aggregates, clean, ingest
+from clickflow.streaming import aggregates, carts, clean, ingest
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -218,6 +218,21 @@ def stage_transition_times(spark: SparkSession, root: str) -> DataFrame:
     return audience.stage_transition_times(_silver(spark, root), _stages(spark, root))
 
 
+def audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Store a summary of each day's users, and compare all weeks from the summaries."""
+    path = f"{work_dir(spark, 'overlap')}/daily_users"
+    overlap.store_daily_users(_silver(spark, root), path)
+    return overlap.weekly_overlap(tables.read_partitioned(spark, path))
+
+
+def related_products(spark: SparkSession, root: str) -> DataFrame:
+    return related.related_products(_silver(spark, root))
+
+
+def purchase_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return attribution.purchase_attribution(_silver(spark, root))
+
+
 def with_stage_index(spark: SparkSession, root: str) -> DataFrame:
     return funnel.with_stage_index(_silver(spark, root), _stages(spark, root))
 
@@ -424,6 +439,13 @@ def stream_funnel_counts(spark: SparkSession, root: str) -> DataFrame:
     return aggregates.funnel_counts_from_rollup(latest)
 
 
+def live_abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
+    """The abandoned carts after a stream of the clean table."""
+    base = work_dir(spark, "carts")
+    ingest.drain(carts.track_carts(_stream_of(spark, root, "silver_events"), f"{base}/carts", f"{base}/_checkpoint"))
+    return carts.abandoned_carts(spark, f"{base}/carts")
+
+
 STREAM_CLEAN_EVENTS_SQL = f"""
 SELECT {', '.join(SILVER_COLUMNS)} FROM (
   SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingestion_timestamp ASC NULLS LAST,
