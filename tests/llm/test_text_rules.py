@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -80,6 +81,38 @@ def test_base_phrases_stand_where_a_walk_finds_them(spark):
     assert got[len(rows())].labels == "gpl,gpl-3,mit"
 
 
+NOTICES = {
+    "bsd,bsd-3": "Copyright (c) 2020, The Authors. All rights reserved.\nRedistribution and use in source and binary forms, with or "
+                 "without modification, are permitted. Neither the name of the holder nor the names of its contributors may be used to "
+                 "endorse or promote products derived from this software.",
+    "apache-2": "# SPDX-License-Identifier: Apache-2.0",
+    "mit": "The MIT License (MIT)\n\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software",
+    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+           "provided that the above copyright notice and this permission notice appear in all copies.",
+    "gpl,gpl-3": "This work is licensed under the GNU General Public License, version 3.",
+    "proprietary": "Copyright 2021. All rights reserved.",
+    "": "The license plate was issued for a copy of the software, and all the authors were granted a fee.",
+}
+
+
+def test_licence_notices_get_their_labels(spark):
+    found = licenses.scan_licences(spark.createDataFrame([(i, t) for i, t in enumerate(NOTICES.values())], "doc_id long, text string"))
+    assert [r.labels for r in found.orderBy("doc_id").collect()] == list(NOTICES)
+
+
+def test_statements_are_found_wherever_their_words_stand(spark):
+    """Against a walk through each text, on random words of all statements."""
+    rng = random.Random(3)
+    phrases = [s.phrase for s in licenses.STATEMENTS]
+    texts = [" ".join(rng.choice(phrases) if rng.random() < 0.3 else rng.choice(rng.choice(phrases).split()) for _ in range(40))
+             for _ in range(60)]
+    found = licenses.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    for r in found.collect():
+        there = [s for s in licenses.STATEMENTS if f" {s.phrase} " in f" {texts[r.doc_id]} "]
+        labels = {s.label for s in there if not s.alone} or {s.label for s in there}
+        assert r.labels == ",".join(sorted(labels))
+
+
 def test_empty_tables(no_docs):
     assert line_rules.judge_documents(no_docs).count() == 0
     assert line_rules.clean_documents(no_docs).count() == 0
