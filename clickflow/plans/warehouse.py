@@ -22,7 +22,7 @@ from clickflow.operators.metrics import daily_kpis_sql
 from clickflow.plans import jobs
 from clickflow.plans.layout import Layout
 from clickflow.session import work_dir
-from clickflow.sources import tables
+from clickflow.sources import by_user, tables
 from clickflow.streaming import aggregates, carts, clean, ingest
 
 
@@ -350,6 +350,14 @@ def erase_users(spark: SparkSession, root: str, users: Sequence[str] = ("user_1"
     target = Layout(work_dir(spark, "erase"))
     return jobs.erase_users(spark, _bronze(spark, root), _stream_bronze(spark, root), _silver(spark, root), users, target)
 
+
+def user_history(spark: SparkSession, root: str, users: Sequence[str] = ("user_1",)) -> DataFrame:
+    """Store the clean table for look-up by user, and look ``users`` up in it."""
+    path = f"{work_dir(spark, 'history')}/by_user"
+    by_user.store_by_user(_silver(spark, root), path)
+    return by_user.user_history(spark, path, users)
+
+
 # SQL stating the expected result (DuckDB, over the tables registered under their names) for
 # the reports that combine several steps.
 
