@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.functions.ordering import survivor_order_sql
 from clickflow.model import SILVER_COLUMNS, SURVIVOR_TIEBREAK
-from clickflow.operators import attribution, audience, cleaning, funnel, metrics, overlap, quality, ranking, related, repair, reports
+from clickflow.operators import attribution, audience, cleaning, funnel, journeys, metrics, overlap, quality, ranking, related, repair, reports
 from clickflow.operators.cleaning import CLEAN_EVENTS_SQL, clean_events_sql, enriched_valid_sql, keep_first_sql
 from clickflow.operators.metrics import daily_kpis_sql
 from clickflow.plans import jobs
@@ -229,6 +229,10 @@ def related_products(spark: SparkSession, root: str) -> DataFrame:
     return related.related_products(_silver(spark, root))
 
 
+def frequent_journeys(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.frequent_journeys(_silver(spark, root))
+
+
 def purchase_attribution(spark: SparkSession, root: str) -> DataFrame:
     return attribution.purchase_attribution(_silver(spark, root))
 
