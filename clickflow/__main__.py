@@ -2,6 +2,7 @@
 
     python -m clickflow refresh --root /lake          # landing -> bronze -> silver -> gold
     python -m clickflow bronze  --root /lake
+    python -m clickflow gate    --root /lake          # bronze without the files that hold too many bad lines
     python -m clickflow silver  --root /lake [--with-stream [--compactable]]
     python -m clickflow gold    --root /lake
     python -m clickflow ingest  --root /lake [--files-per-batch N] [--compactable]
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import argparse
 
-from clickflow.plans import jobs, warehouse
+from clickflow.plans import gate, jobs, warehouse
 from clickflow.plans.layout import Layout
 from clickflow.session import build_session
 from clickflow.streaming import batches, ingest
@@ -27,7 +28,7 @@ REPORTS = sorted(
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="clickflow")
-    parser.add_argument("command", choices=["refresh", "bronze", "silver", "gold", "ingest", "compact", "report"])
+    parser.add_argument("command", choices=["refresh", "bronze", "gate", "silver", "gold", "ingest", "compact", "report"])
     parser.add_argument("name", nargs="?", help="report name (for 'report')")
     parser.add_argument("--root", help="lakehouse root holding landing/, bronze/, silver/ and gold/")
     parser.add_argument("--tables", help="folder holding <name>.parquet tables (for 'report')")
@@ -44,6 +45,10 @@ def main(argv=None) -> None:
         written = jobs.refresh_all_layers(spark, layout)
     elif args.command == "bronze":
         written = [jobs.build_bronze(spark, layout.landing, layout.bronze)]
+    elif args.command == "gate":
+        gate.gate_landing_files(spark, layout.landing, layout.bronze, layout.held_lines).filter("NOT admitted").show(
+            args.show, truncate=False)
+        return
     elif args.command == "silver":
         streamed = layout.stream_batches if args.compactable else layout.stream_bronze
         sources = [layout.bronze, streamed] if args.with_stream else [layout.bronze]

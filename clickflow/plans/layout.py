@@ -45,6 +45,11 @@ class Layout:
     def quarantine(self) -> str:
         return self._path("bronze", "quarantine")
 
+    @property
+    def held_lines(self) -> str:
+        """Lines of landing files that were not admitted to bronze."""
+        return self._path("bronze", "held_lines")
+
     @property
     def silver(self) -> str:
         return self._path("silver", "events")

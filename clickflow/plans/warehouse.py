@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.functions.ordering import survivor_order_sql
 from clickflow.model import SILVER_COLUMNS, SURVIVOR_TIEBREAK
-from clickflow.operators import attribution, audience, cleaning, funnel, journeys, metrics, overlap, quality, ranking, related, repair, reports
+from clickflow.operators import (attribution, audience, cleaning, drift, funnel, journeys, metrics, overlap, quality, ranking,
+                                 related, repair, reports, segments)
 from clickflow.operators.cleaning import CLEAN_EVENTS_SQL, clean_events_sql, enriched_valid_sql, keep_first_sql
 from clickflow.operators.metrics import daily_kpis_sql
 from clickflow.plans import jobs
@@ -229,6 +230,14 @@ def related_products(spark: SparkSession, root: str) -> DataFrame:
     return related.related_products(_silver(spark, root))
 
 
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    return segments.customer_segments(_silver(spark, root))
+
+
+def landing_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    return drift.schema_drift(table(spark, root, "event_landing"))
+
+
 def frequent_journeys(spark: SparkSession, root: str) -> DataFrame:
     return journeys.frequent_journeys(_silver(spark, root))
 
