@@ -19,16 +19,19 @@ from clickflow.llm.tables import free_name, store, without
 # A Poisson draw of a large mean is the sum of draws of means up to this one,
 # which keeps each inverted distribution short and exact in double precision.
 LARGEST_MEAN = 32.0
+# Copies of one document that a task makes at most, where sources are repeated that often.
+COPIES = 1000
 
 
 def source_rates(docs: DataFrame, weights: Mapping[str, float] | None = None, temperature: float = 2.0,
-                 total_chars: int | None = None, by: str = "source", text: str = "text") -> DataFrame:
+                 total_chars: int | None = None, most: float | None = None, by: str = "source", text: str = "text") -> DataFrame:
     """One row per source: its characters, target share and mean repetition ``rate``.
 
     ``weights`` names target weights (missing sources weigh 0); without it a
     source weighs its size to the power 1/``temperature``, which lifts small
     sources. The output is to hold ``total_chars`` characters, by default as
-    many as ``docs``. A source without any character has rate 0. A NULL source
+    many as ``docs``. With ``most``, no rate is larger, and what small sources
+    cannot fill goes to the others by their weights. A source without any character has rate 0. A NULL source
     is a source of its own, addressed in ``weights`` by the key None.
     """
     sizes = store(
@@ -48,10 +51,25 @@ def source_rates(docs: DataFrame, weights: Mapping[str, float] | None = None, te
     sums = weighed.agg(F.sum("chars").alias("chars"), F.sum("weight").alias("weight")).first()
     total = float(total_chars if total_chars is not None else sums["chars"] or 0)
     share = F.col("weight") / F.lit(sums["weight"] or 1.0)
+    if most is not None and total:
+        share = _limited(weighed, total, most)
     rate = F.when(F.col("chars") > 0, share * F.lit(total) / F.col("chars")).otherwise(F.lit(0.0))
     return store(weighed.select("source", "documents", "chars", share.alias("share"), rate.alias("rate")), "rates")
 
 
+def _limited(weighed: DataFrame, total: float, most: float) -> Column:
+    """Shares of ``total`` in proportion to the weights, but for sources that ``most`` repetitions limit."""
+    scale, limit = 0.0, F.col("chars") * most
+    while True:
+        full = F.col("weight") * scale > limit
+        sums = weighed.filter("weight > 0").agg(F.sum(F.when(full, limit)).alias("full"), F.sum(F.when(~full, F.col("weight"))).alias("free")).first()
+        wider = (total - (sums["full"] or 0.0)) / sums["free"] if sums["free"] else scale
+        # Each turn limits more sources, which widens the share of the others.
+        if wider <= scale * (1 + 1e-12):
+            return F.least(F.col("weight") * scale, limit) / total
+        scale = wider
+
+
 def _distribution(mean: Column) -> Column:
     """P(X <= k) for k = 0, 1, ... of a Poisson variable, far enough that the rest is below 2^-53."""
     first = F.struct(F.exp(-mean).alias("p"), F.array(F.exp(-mean)).alias("upto"))
@@ -87,13 +105,23 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 42, by: str = "so
                         lambda piece: uniform(F.lit(seed), piece, F.col(identity)))
     copies = F.aggregate(draws, F.lit(0), lambda n, u: n + F.size(F.filter(F.col(f"{mean}.upto"), lambda p: p <= u)))
     kept = without(docs, "copy")
-    return (
+    counted = (
         docs.join(drawn, F.col(by).eqNullSafe(F.col(mixed)))
         .withColumn(identity, F.xxhash64(F.lit(seed), F.col(key), F.col(text)))
         .withColumn(count, copies)
         .filter(F.col(count) > 0)
-        .select(*kept, identity, F.explode(F.sequence(F.lit(1), F.col(count))).alias("copy"))
-        .withColumn(order, F.xxhash64(F.lit(seed + 1), identity, "copy"))
+    )
+    repeated = lambda rows, first, last: rows.select(*kept, identity, F.explode(F.sequence(first, last)).alias("copy"))
+    copied = repeated(counted, F.lit(1), F.col(count))
+    if not rates.filter(F.col("rate") > COPIES / 2).isEmpty():
+        # Documents repeated very often are dealt out first, so that many tasks share their copies.
+        start = free_name(docs, "_start")
+        parts = counted.filter(F.col(count) > COPIES).select(
+            *kept, identity, count, F.explode(F.sequence(F.lit(1), F.col(count), F.lit(COPIES))).alias(start)).repartition(identity, start)
+        copied = repeated(counted.filter(F.col(count) <= COPIES), F.lit(1), F.col(count)).unionByName(
+            repeated(parts, F.col(start), F.least(F.col(count), F.col(start) + COPIES - 1)))
+    return (
+        copied.withColumn(order, F.xxhash64(F.lit(seed + 1), identity, "copy"))
         .repartition(F.col(order))
         .sortWithinPartitions(order)
         .drop(order, identity)
