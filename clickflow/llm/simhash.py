@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.components import connected_components
-from clickflow.llm.tables import free_name, store
+from clickflow.llm.tables import free_name, join_groups, store
 
 BITS = 64
 # Fingerprints compared in one go at most; fuller buckets are split into pairs of parts.
@@ -228,6 +228,14 @@ def group_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     return distinct.join(roots, F.col("fp") == F.col("node"), "left").select("fp", F.coalesce("root", "fp").alias("root"))
 
 
+def firsts_of_groups(rows: DataFrame, max_bits: int) -> DataFrame:
+    """For each fingerprint of ``rows`` (fp, key): its ``copies`` and ``first``, the smallest key that its links reach."""
+    own = rows.groupBy("fp").agg(F.min("key").alias("own"), F.count(F.lit(1)).alias("copies"))
+    members = store(own.join(group_fingerprints(rows, max_bits), "fp"), "fingerprint-groups")
+    groups = store(members.groupBy("root").agg(F.min("own").alias("first"), F.count(F.lit(1)).alias("members")), "groups")
+    return store(join_groups(members, groups, "root", "members").select("fp", "copies", "first"), "classes")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, text: str = "text") -> DataFrame:
     """The near-duplicate group of every document, one row per input row.
 
@@ -236,13 +244,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, text:
     Texts without words have fingerprint 0 and are linked like any other. Documents without a
     doc_id belong to groups but never name one; a group of only such rows has a NULL id.
     """
-    prints = store(docs.select("doc_id", fingerprint_column(F.col(text), shingle).alias("fp")), "document-fingerprints")
-    roots = store(group_fingerprints(prints, max_bits), "fingerprint-groups")
-    first = prints.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    ids = first.join(roots, "fp").groupBy("root").agg(F.min("first").alias("component_id"))
-    classes = store(roots.join(ids, "root").select("fp", "component_id"), "classes")
-    return prints.join(classes, "fp").select(
-        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+    prints = store(docs.select(F.col("doc_id").alias("key"), fingerprint_column(F.col(text), shingle).alias("fp")),
+                   "document-fingerprints")
+    return join_groups(prints, firsts_of_groups(prints, max_bits), "fp", "copies").select(
+        F.col("key").alias("doc_id"), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), F.col("first").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, shingle: int = 4, max_bits: int = 4, text: str = "text") -> DataFrame:
@@ -253,9 +258,7 @@ def one_of_each(docs: DataFrame, shingle: int = 4, max_bits: int = 4, text: str
     row, fp = free_name(docs, "_row"), free_name(docs, "_fp")
     stored = store(docs.withColumn(fp, fingerprint_column(F.col(text), shingle))
                    .withColumn(row, F.monotonically_increasing_id()), "fingerprinted")
-    roots = group_fingerprints(stored.select(F.col(fp).alias("fp")), max_bits)
-    rows = stored.select(F.struct(F.col("doc_id").isNull(), "doc_id", row).alias("key"), F.col(fp).alias("fp")).join(roots, "fp")
-    firsts = rows.groupBy("root").agg(F.min("key").alias("first"))
-    others = store(rows.join(firsts, "root").filter(F.col("key") != F.col("first")).select(F.col(f"key.{row}").alias("_other")),
-                   "other-copies")
+    rows = stored.select(F.struct(F.col("doc_id").isNull(), "doc_id", row).alias("key"), F.col(fp).alias("fp"))
+    grouped = join_groups(rows, firsts_of_groups(rows, max_bits), "fp", "copies")
+    others = store(grouped.filter(F.col("key") != F.col("first")).select(F.col(f"key.{row}").alias("_other")), "other-copies")
     return stored.join(others, F.col(row) == F.col("_other"), "left_anti").select(*docs.columns)

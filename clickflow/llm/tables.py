@@ -43,6 +43,19 @@ def once(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Inner join of ``rows`` with ``groups``, a stored table of one row per ``key`` and its number of rows, ``size``.
+
+    Groups with more than a thousandth of all rows, of which there are fewer than a thousand, are broadcast, so
+    none is gathered in one task. Only the rows of the others are shuffled.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    is_large = F.col(size) * 1000 > total
+    large = groups.filter(is_large)
+    others = rows.join(F.broadcast(large.select(key)), key, "left_anti").join(groups.filter(~is_large), key)
+    return rows.join(F.broadcast(large), key).unionByName(others)
+
+
 def place_in_group(rows: DataFrame, group: str, cell: str, order: list[str], name: str) -> DataFrame:
     """Add ``name``: 0, 1, 2, ... without gaps within each ``group``.
 

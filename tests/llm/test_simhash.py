@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickflow.llm import simhash
 from clickflow.llm.components import connected_components
+from clickflow.llm.tables import join_groups
 from tests.llm.conftest import rows, same_multiset
 
 
@@ -80,6 +81,15 @@ def test_one_of_each_group_stays(docs, no_docs):
     assert simhash.one_of_each(no_docs).count() == simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_large_and_small_groups_are_joined(spark):
+    rows = spark.range(5_000).selectExpr("id", "if(id < 3000, 0, id) AS g")
+    groups = rows.groupBy("g").agg(F.count("*").alias("n"), F.max("id").alias("last"))
+    found = join_groups(rows, groups, "g", "n")
+    assert {(r.id, r.g, r.n, r["last"]) for r in found.collect()} == {
+        (i, 0, 3_000, 2_999) if i < 3_000 else (i, i, 1, i) for i in range(5_000)}
+    assert found.count() == 5_000
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(1).sample(range(200), 200)
     edges = [(a, b) for a, b in zip(order, order[1:]) if a != 100 and b != 100]
