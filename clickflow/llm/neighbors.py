@@ -2,10 +2,11 @@
 
 On a bounded sample, every vector is joined to its nearest neighbours, and this
 graph is cut into partitions of equal size that keep neighbours together. A small
-classifier learns how the neighbours of a vector spread over the partitions. It
-places every vector of the table in its likeliest partition, and sends each query to as
-many of the most probable partitions as are expected to hold its neighbours. There
-the query is compared exactly.
+classifier learns how the neighbours of a vector spread over the partitions. Partitions
+that hold many rows are cut again in the same way, each by a classifier learned from its
+own sample, so that the number of parts follows the size of the table. Every vector lies
+in its likeliest part, and each query goes to as many of the most probable parts as are
+expected to hold its neighbours. There the query is compared exactly.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from clickflow.llm.tables import store
 
 # Vectors and queries compared in one task at most.
 VECTORS, QUERIES = 20_000, 2_000
+# Queries routed at a time.
+SPREAD = 500
+# Sampled rows for each part of a partition that is cut again.
+SAMPLED = 200
 
 
 @dataclass(frozen=True)
@@ -36,6 +41,37 @@ class Router:
         return odds / odds.sum(axis=1, keepdims=True)
 
 
+@dataclass(frozen=True)
+class Index:
+    """A router to the partitions, and for each partition one to its parts. Parts are numbered through; ``sizes`` are their rows."""
+
+    top: Router
+    inner: list[Router]
+    sizes: np.ndarray
+
+    def part_of(self, vectors: np.ndarray, partitions: np.ndarray) -> np.ndarray:
+        """The likeliest part of each vector within its partition."""
+        first = np.cumsum([0, *(own.weights.shape[1] for own in self.inner)])
+        found = first[partitions]
+        for p in np.unique(partitions):
+            found[partitions == p] += self.inner[p].spread(vectors[partitions == p]).argmax(axis=1)
+        return found
+
+    def probes(self, vectors: np.ndarray, coverage: float, k: int) -> list[np.ndarray]:
+        """For each query the most probable parts that together hold ``coverage`` of its neighbours and more than ``k`` rows."""
+        found = []
+        for at in range(0, len(vectors), SPREAD):
+            own = vectors[at:at + SPREAD]
+            over = self.top.spread(own)
+            spread = np.hstack([over[:, [p]] * router.spread(own) for p, router in enumerate(self.inner)])
+            ranked = np.argsort(-spread, axis=1)
+            covered = np.cumsum(np.take_along_axis(spread, ranked, axis=1), axis=1)
+            enough = (covered >= coverage) & (np.cumsum(self.sizes[ranked], axis=1) > k)
+            count = np.where(enough.any(axis=1), enough.argmax(axis=1) + 1, spread.shape[1])
+            found += [row[:n].astype("int32") for row, n in zip(ranked, count)]
+        return found
+
+
 def graph_of(vectors: np.ndarray, degree: int) -> np.ndarray:
     """Indices of the ``degree`` nearest other vectors of each vector."""
     squares, found = (vectors**2).sum(axis=1), []
@@ -108,54 +144,92 @@ def nearest(query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, own: int, k
     return ids[rows][order], apart[order]
 
 
+def cut_again(placed: DataFrame, held: list[int], dimensions: int, part_rows: int, sample_rows: int) -> list[Router]:
+    """For each partition a router to parts of about ``part_rows`` rows, learned in a task of its own.
+
+    ``placed`` is a stored table of vec_id, vector and partition, ``held`` the partitions' rows. A sample has 200 rows for each
+    part and about ``sample_rows`` at most, which limits a partition to a fortieth as many parts.
+    """
+    parts = [-(-n // part_rows) for n in held]
+    routers = [Router(np.zeros((dimensions + 1, 1))) for _ in held]
+    if max(parts) <= 1:
+        return routers
+    shares = [min(1.0, SAMPLED * n / rows, sample_rows / rows) if n > 1 else 0.0 for n, rows in zip(parts, held)]
+    share = F.get(F.array(*map(F.lit, shares)), F.col("partition"))
+    # A repeated row counts once, so that no sample outgrows its share.
+    sample = placed.filter(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < share * (1 << 20)).dropDuplicates(["partition", "vec_id"])
+
+    def learn(rows: pd.DataFrame) -> pd.DataFrame:
+        own = int(rows["partition"].iloc[0])
+        weights = learn_partitions(np.stack(rows.sort_values("vec_id")["vector"]), parts[own]).weights
+        return pd.DataFrame({"partition": [own], "weights": [weights.astype(np.float32).tobytes()]})
+
+    for r in sample.select("partition", "vec_id", "vector").groupBy("partition").applyInPandas(
+            learn, "partition int, weights binary").collect():
+        routers[r["partition"]] = Router(np.frombuffer(r["weights"], np.float32).reshape(dimensions + 1, -1).astype(float))
+    return routers
+
+
+def build_index(valid: DataFrame, partitions: int, part_rows: int, sample_rows: int) -> tuple[DataFrame, Index]:
+    """``valid`` (vec_id and vector, all of one length) stored with each row's ``part``, and the index that leads there."""
+    spark = valid.sparkSession
+    rows = valid.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vector").collect()
+    sample = np.array([r["vector"] for r in rows], float).reshape(len(rows), -1) if rows else np.zeros((0, 1))
+    top = learn_partitions(sample, partitions)
+    shared = spark.sparkContext.broadcast(top)
+
+    @F.pandas_udf("int")
+    def home(batch: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.spread(np.stack(batch)).argmax(axis=1).astype("int32")) if len(batch) else pd.Series([], dtype="int32")
+
+    def sizes(table: DataFrame, by: str, count: int) -> list[int]:
+        found = {r[by]: r["count"] for r in table.groupBy(by).count().collect()}
+        return [found.get(n, 0) for n in range(count)]
+
+    placed = store(valid.withColumn("partition", home("vector")), "partitioned-vectors")
+    held = sizes(placed, "partition", top.weights.shape[1])
+    inner = cut_again(placed, held, len(top.weights) - 1, part_rows, sample_rows)
+    if all(own.weights.shape[1] == 1 for own in inner):
+        return placed.withColumnRenamed("partition", "part"), Index(top, inner, np.array(held))
+    routers = spark.sparkContext.broadcast(Index(top, inner, np.array(held)))
+
+    @F.pandas_udf("int")
+    def part(batch: pd.Series, partition: pd.Series) -> pd.Series:
+        if not len(batch):
+            return pd.Series([], dtype="int32")
+        return pd.Series(routers.value.part_of(np.stack(batch), partition.to_numpy()).astype("int32"))
+
+    indexed = store(placed.withColumn("part", part("vector", "partition")).drop("partition"), "indexed-vectors")
+    return indexed, Index(top, inner, np.array(sizes(indexed, "part", sum(own.weights.shape[1] for own in inner))))
+
+
 def search(vectors: DataFrame, queries: Column, k: int = 10, partitions: int = 32, coverage: float = 0.95,
-           sample_rows: int = 6_000, vector: str = "embedding") -> DataFrame:
+           sample_rows: int = 6_000, part_rows: int = 5_000, vector: str = "embedding") -> DataFrame:
     """The ``k`` nearest rows found for every row of ``vectors`` that meets the condition ``queries``.
 
     Returns query_id, rank (from 1), vec_id and score, the Euclidean distance in double
     precision. Rows without vec_id, or whose vector is NULL, zero, not finite or
     not of the commonest length, take no part. Rows of a query's own vec_id are no
-    candidates, and a repeated row is found once. The router is learned from ``sample_rows`` vectors; all
-    are searched. ``coverage`` is the share of neighbours that the probed partitions are expected to hold.
+    candidates, and a repeated row is found once. The routers are learned from ``sample_rows`` vectors each; all
+    are searched. Partitions of more than ``part_rows`` rows are cut into parts of about that size.
+    ``coverage`` is the share of neighbours that the probed parts are expected to hold.
     """
-    spark = vectors.sparkSession
     valid = store(vectors.filter(F.col("vec_id").isNotNull() & usable(F.col(vector))).select(
         F.col("vec_id").cast("long"), F.col(vector).cast("array<double>").alias("vector"),
         F.coalesce(queries, F.lit(False)).alias("asks")), "vectors")
     lengths = valid.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    dimensions = lengths["n"] if lengths else 1
-    valid = valid.filter(F.size("vector") == dimensions)
-    rows = valid.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vector").collect()
-    sample = np.array([r["vector"] for r in rows], float).reshape(-1, dimensions)
-    router = spark.sparkContext.broadcast(learn_partitions(sample, partitions))
-
-    @F.pandas_udf("int")
-    def home(batch: pd.Series) -> pd.Series:
-        return pd.Series(router.value.spread(np.stack(batch)).argmax(axis=1).astype("int32")) if len(batch) else pd.Series([], dtype="int32")
-
-    indexed = store(valid.withColumn("part", home("vector")), "indexed-vectors")
-    parts = router.value.weights.shape[1]
-    held = [0] * parts
-    for r in indexed.groupBy("part").count().collect():
-        held[r["part"]] = r["count"]
-    size = np.array(held)
+    indexed, index = build_index(valid.filter(F.size("vector") == (lengths["n"] if lengths else 1)), partitions, part_rows, sample_rows)
+    router = vectors.sparkSession.sparkContext.broadcast(index)
 
     @F.pandas_udf("array<int>")
     def probes(batch: pd.Series) -> pd.Series:
-        if not len(batch):
-            return pd.Series([], dtype=object)
-        spread = router.value.spread(np.stack(batch))
-        ranked = np.argsort(-spread, axis=1)
-        covered = np.cumsum(np.take_along_axis(spread, ranked, axis=1), axis=1)
-        # At least as many partitions as hold k candidates beside the query.
-        enough = (covered >= coverage) & (np.cumsum(size[ranked], axis=1) > k)
-        count = np.where(enough.any(axis=1), enough.argmax(axis=1) + 1, parts)
-        return pd.Series([row[:n].astype("int32") for row, n in zip(ranked, count)])
+        return pd.Series(router.value.probes(np.stack(batch), coverage, k) if len(batch) else [], dtype=object)
 
+    held, parts = index.sizes.tolist(), len(index.sizes)
     asked = store(indexed.filter("asks").select(F.col("vec_id").alias("query_id"), "vector", F.explode(probes("vector")).alias("part")),
                   "routed-queries")
     calls = {r["part"]: r["count"] for r in asked.groupBy("part").count().collect()}
-    # Large partitions, and queries that many share, are dealt out in blocks that all meet.
+    # Large parts, and queries that many share, are dealt out in blocks that all meet.
     blocks = lambda counts, most: F.split(F.lit(",".join(str(-(-max(n, 1) // most)) for n in counts)), ",").cast("array<int>")
     vector_blocks = F.get(blocks(held, VECTORS), F.col("part"))
     query_blocks = F.get(blocks([calls.get(p, 0) for p in range(parts)], QUERIES), F.col("part"))

@@ -104,6 +104,36 @@ def test_recall_of_vector_search(spark):
     assert [i for _, i in by[3_000]] == [0, *range(3_001, 3_010)]
 
 
+def test_larger_tables_are_cut_finer(spark):
+    rng = np.random.default_rng(1)
+    centres = 2 * rng.normal(size=(300, 12))
+    shares = []
+    for count in (2_000, 16_000):
+        table = (centres[rng.integers(300, size=count)] + 0.5 * rng.normal(size=(count, 12))).astype("float32")
+        vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<float>")
+        limits = {"partitions": 8, "part_rows": 250, "sample_rows": 2_000}
+        _, index = neighbors.build_index(vectors.selectExpr("vec_id", "CAST(embedding AS array<double>) AS vector"), **limits)
+        assert index.sizes.sum() == count
+        asking = np.arange(0, count, count // 50)
+        shares.append(np.mean([index.sizes[p].sum() / count for p in index.probes(table[asking].astype(float), 0.95, 10)]))
+        found = {}
+        for r in neighbors.search(vectors, F.col("vec_id") % (count // 50) == 0, **limits).collect():
+            found.setdefault(r.query_id, set()).add(r.vec_id)
+        hits = 0
+        for query in asking:
+            apart = ((table.astype(float) - table[query]) ** 2).sum(axis=1)
+            apart[query] = np.inf
+            hits += len(found[query] & set(np.argsort(apart)[:10].tolist()))
+        assert hits >= 0.9 * 10 * len(asking)
+    assert shares[1] < 0.6 * shares[0]
+
+
+def test_a_vector_shared_by_most_rows_is_cut_into_parts(spark):
+    vectors = spark.range(3_000).selectExpr("id AS vec_id", "if(id % 3 = 0, array(cos(id), sin(id)), array(1D, 1D)) AS embedding")
+    found = neighbors.search(vectors, F.col("vec_id") == 1, partitions=4, part_rows=300, sample_rows=900).collect()
+    assert [(r.vec_id, r.score) for r in sorted(found, key=lambda r: r["rank"])] == [(i, 0.0) for i in (2, 4, 5, 7, 8, 10, 11, 13, 14, 16)]
+
+
 def test_vectors_that_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     table = [(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 1.0]), (2, [1.0, 1.0]), (3, None), (4, [0.0, 0.0]), (5, [nan, 1.0]),
