@@ -20,14 +20,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.tables import place_in_group, store
 
 # Words whose ids a task remembers; it starts afresh beyond them.
 REMEMBERED = 600_000
-CELLS = 64
+# Pieces numbered in one task at most.
+NUMBERED = 100_000
 
 
 class WordIds(dict):
@@ -200,7 +201,7 @@ def completions(counts: dict[int, int], gap: int, width: int, steps: int = 2_000
     return [chosen for room, chosen in dict.fromkeys(found) if not dominated(room, chosen)][:width] or [()]
 
 
-def complete_bins(counts: dict[int, int], capacity: int, nodes: int | None = None, width: int = 3) -> Plan:
+def complete_bins(counts: dict[int, int], capacity: int, nodes: int | None = None, width: int = 3, steps: int = 2_000) -> Plan:
     """A plan of as few sequences as the search finds; best-fit and fullest-fit plans are the ones to beat.
 
     Each step takes the largest piece left and tries the undominated fillings around it,
@@ -208,6 +209,8 @@ def complete_bins(counts: dict[int, int], capacity: int, nodes: int | None = Non
     left over so far leave no way to fewer sequences than the best plan known. The
     search ends at the lower bound, or after ``nodes`` steps with the best plan so far. By default
     these are enough for several branches to end, since a branch takes at most about one for each length.
+    ``width`` and ``steps`` limit the fillings tried around one piece and the search for them. With all three limits out of
+    reach the search is exact, which only few pieces allow.
     """
     nodes = nodes or max(400, 2 * len(counts))
     total = sum(x * n for x, n in counts.items())
@@ -230,7 +233,7 @@ def complete_bins(counts: dict[int, int], capacity: int, nodes: int | None = Non
             rest = plan + best_fit({x: n for x, n in left.items() if n}, capacity)
             best = rest if rest.total() < best.total() else best
         one = {**left, largest: left[largest] - 1}
-        for filling in reversed(completions(one, capacity - largest, width)):
+        for filling in reversed(completions(one, capacity - largest, width, steps)):
             whole = (largest, *filling)
             times = min(left[x] // n for x, n in Counter(whole).items())
             after = dict(left)
@@ -254,19 +257,28 @@ def places(plan: Plan) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(np.array(sorted(runs) or [(0, 0, 0)], np.int64).T)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int = 2048, text: str = "text") -> DataFrame:
+def cell_of(counts: dict[int, int]) -> Column:
+    """A cell for each piece, such that no cell of one length has more than about a thousandth of all pieces or NUMBERED."""
+    most = max(1, min(sum(counts.values()) // 1000, NUMBERED))
+    cells = ",".join(str(-(-counts.get(n, 1) // most)) for n in range(max(counts, default=0) + 1))
+    return F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.get(F.split(F.lit(cells), ",").cast("array<int>"), F.col("length").cast("int")))
+
+
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int = 2048, text: str = "text",
+                   nodes: int | None = None, width: int = 3, steps: int = 2_000) -> DataFrame:
     """Pack all documents into sequences of at most ``length`` tokens.
 
     Returns one row per piece: doc_id, piece, start (the document's tokens before it), length,
     ids_crc32, sequence_id and offset (where it stands in the sequence). ``tokenizer`` is the path of a
     tokenizer file that all executors can read, by default word_bpe_49k.json in $TOKENIZER_DIR.
-    A NULL or empty text is one piece of the end token. Empty input gives an empty result.
+    A NULL or empty text is one piece of the end token. Empty input gives an empty result. ``nodes``, ``width`` and
+    ``steps`` say how long to search for fewer sequences, as in :func:`complete_bins`.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = store(cut_documents(docs, tokenizer, length, text=text), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    keys, sequences, offsets = places(complete_bins(counts, length))
-    celled = pieces.withColumn("_cell", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(CELLS)).cast("int"))
+    keys, sequences, offsets = places(complete_bins(counts, length, nodes, width, steps))
+    celled = pieces.withColumn("_cell", cell_of(counts))
     numbered = place_in_group(celled, "length", "_cell", ["doc_id", "piece", "start", "ids_crc32"], "_number")
 
     @F.pandas_udf("sequence_id long, offset long")
