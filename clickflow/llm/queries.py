@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm import class_lm, html_text, language, licenses, line_rules, mixing, neighbors, packing, sharding, simhash
 from clickflow.llm import quality as quality_model
+from clickflow.session import shared_root
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,8 +43,13 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents spread over eight shards of nearly equal bytes."""
-    placed = sharding.shard_documents(_table(spark, folder, "documents"), shards=8)
+    """Documents spread over eight shards of nearly equal bytes.
+
+    The map of slots to shards stays under the shared root, one for each folder of tables. Later runs edit it, so that
+    documents keep their shard as the table grows, but for those of the few slots that must move.
+    """
+    map_path = f"{shared_root(spark)}/shard-maps/{crc32(folder.encode()):08x}"
+    placed = sharding.shard_documents(_table(spark, folder, "documents"), shards=8, map_path=map_path)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
 

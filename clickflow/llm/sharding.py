@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm.tables import place_in_group, store, without
+from clickflow.session import hadoop_path
 
 SLOTS = 4096
 
@@ -95,19 +96,22 @@ def save_map(spark: SparkSession, where: list[int], path: str) -> int:
 
     Each version is a folder of its own, so older versions stay readable.
     """
-    version = len(load_versions(spark, path)) + 1
+    version = max(_versions(spark, path), default=0) + 1
     map_table(spark, where, version).drop("version").coalesce(1).write.parquet(f"{path}/version={version}")
     return version
 
 
+def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """Whether each version at ``path`` was written to its end."""
+    folder, fs = hadoop_path(spark, path)
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    return {int(n.removeprefix("version=")): fs.exists(hadoop_path(spark, f"{path}/{n}/_SUCCESS")[0])
+            for n in names if n.startswith("version=")}
+
+
 def load_versions(spark: SparkSession, path: str) -> list[int]:
-    """The versions stored at ``path``, oldest first; none if there is no map yet."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return []
-    names = [f.getPath().getName() for f in fs.listStatus(folder)]
-    return sorted(int(n.removeprefix("version=")) for n in names if n.startswith("version="))
+    """The complete versions stored at ``path``, oldest first; none if there is no map yet."""
+    return sorted(version for version, whole in _versions(spark, path).items() if whole)
 
 
 def load_map(spark: SparkSession, path: str, version: int | None = None) -> list[int]:
@@ -137,8 +141,9 @@ def shard_documents(docs: DataFrame, shards: int, map_path: str | None = None, s
 
     Returns doc_id, size (UTF-8 bytes of the text and 1 for its end), text_crc32,
     virtual_slot, shard and slot. A NULL text is an empty one; documents without a
-    doc_id are spread by their text. With ``map_path``, the newest stored map is
-    edited for the present sizes and stored as a new version; else the map is made anew.
+    doc_id are spread by their text, and equal texts of different documents need not share a shard. With
+    ``map_path``, the newest map stored there is edited where the present sizes or ``shards`` ask for it, and an edited
+    map is stored as a new version; without it the map is made anew. ``slots`` must be those of the stored map.
     """
     body = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     digest = docs.select("doc_id", (F.octet_length(body) + 1).cast("long").alias("size"), F.crc32(body).alias("text_crc32"))
@@ -147,8 +152,8 @@ def shard_documents(docs: DataFrame, shards: int, map_path: str | None = None, s
                     "records")
     sizes = slot_bytes(records, slots)
     spark = docs.sparkSession
-    known = load_versions(spark, map_path) if map_path else []
-    where = rebalanced_map(load_map(spark, map_path), sizes, shards) if known else first_map(sizes, shards)
-    if map_path:
+    known = load_map(spark, map_path) if map_path and load_versions(spark, map_path) else None
+    where = rebalanced_map(known, sizes, shards) if known else first_map(sizes, shards)
+    if map_path and where != known:
         save_map(spark, where, map_path)
     return shard_records(records, where, ["doc_id", "text_crc32", "size"])
