@@ -1,8 +1,8 @@
 """Quality classifier by co-training.
 
-Two classifiers look at a document from different sides: one at its characters
-and words, one at what is known about the page (source, language, length and
-layout). Both start from the labelled documents. In each round each of them labels
+Two classifiers look at a document from different sides: one at its text, by characters,
+words and layout, one at what is known about the page without reading it (source,
+language and length). Both start from the labelled documents. In each round each of them labels
 the unlabelled documents it is surest of, and the other learns from these.
 Both are then calibrated on labelled documents that neither has seen, and their
 odds are multiplied to score every document.
@@ -29,11 +29,13 @@ from clickflow.llm.tables import free_name, store
 
 GRAM, BITS = 3, 9
 SOURCES, LANGUAGES = 32, 16
+# Features of the content view and of the page view.
+WIDTHS = ((1 << BITS) + 7, SOURCES + LANGUAGES + 1)
 
 
 def content_view(texts: list[str]) -> np.ndarray:
-    """Shares of hashed character n-grams, the share of different words, and the words' mean length."""
-    found = [np.empty((0, (1 << BITS) + 2), np.float32)]
+    """Shares of hashed character n-grams, of different words, and of line ends, spaces, capitals, digits and signs; mean word length."""
+    found = [np.empty((0, WIDTHS[0]), np.float32)]
     for part in slices(texts):
         own = texts[part]
         grams, starts = hashed_ngrams(own, GRAM, BITS)
@@ -41,29 +43,25 @@ def content_view(texts: list[str]) -> np.ndarray:
         counts = np.bincount((row << BITS) + grams, minlength=len(own) << BITS).reshape(len(own), -1)
         words = [t.split() for t in own]
         more = [[len(set(w)) / max(len(w), 1), len(t) / max(len(w), 1)] for t, w in zip(own, words)]
-        found.append(np.hstack([np.sqrt(counts / np.diff(starts)[:, None]), more]).astype(np.float32))
-    return np.concatenate(found)
-
-
-def page_view(texts: list[str], sources: list, languages: list) -> np.ndarray:
-    """Source and language as hashed indicators, length, line layout, and shares of capitals, digits and signs."""
-    found = [np.empty((0, SOURCES + LANGUAGES + 6), np.float32)]
-    place = lambda value, size: zlib.crc32(str(value).encode()) % size
-    for part in slices(texts):
-        own = texts[part]
-        known = np.zeros((len(own), SOURCES + LANGUAGES), np.float32)
-        for i, (source, language) in enumerate(zip(sources[part], languages[part])):
-            known[i, place(source, SOURCES)] = known[i, SOURCES + place(language, LANGUAGES)] = 1
         codes = np.frombuffer("".join(f"{t} " for t in own).encode("utf-32-le", "surrogatepass"), "<u4")
-        starts = np.concatenate([[0], np.cumsum([len(t) + 1 for t in own])])
-        length = np.diff(starts)
+        ends = np.concatenate([[0], np.cumsum([len(t) + 1 for t in own])])
         capital, digit = (codes >= 65) & (codes <= 90), (codes >= 48) & (codes <= 57)
         sign = (codes > 32) & (codes < 127) & ~capital & ~digit & ~((codes >= 97) & (codes <= 122))
-        layout = [np.log1p(length), *(sums(x, starts) / length for x in (codes == 10, codes == 32, capital, digit, sign))]
-        found.append(np.hstack([known, np.stack(layout, axis=1)]).astype(np.float32))
+        layout = np.stack([sums(x, ends) / np.diff(ends) for x in (codes == 10, codes == 32, capital, digit, sign)], axis=1)
+        found.append(np.hstack([np.sqrt(counts / np.diff(starts)[:, None]), more, layout]).astype(np.float32))
     return np.concatenate(found)
 
 
+def page_view(lengths: list[int], sources: list, languages: list) -> np.ndarray:
+    """Source and language as hashed indicators, and the logarithm of the length."""
+    known = np.zeros((len(lengths), WIDTHS[1]), np.float32)
+    place = lambda value, size: zlib.crc32(str(value).encode()) % size
+    for row, source, language in zip(known, sources, languages):
+        row[place(source, SOURCES)] = row[SOURCES + place(language, LANGUAGES)] = 1
+    known[:, -1] = np.log1p(lengths)
+    return known
+
+
 @dataclass(frozen=True)
 class Logistic:
     """A logistic regression; ``odds`` are log-odds of class 1."""
@@ -109,7 +107,7 @@ class QualityModel:
 
 def _views(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     texts = batch["text"].fillna("").tolist()
-    return content_view(texts), page_view(texts, batch["source"].tolist(), batch["lang"].tolist())
+    return content_view(texts), page_view(list(map(len, texts)), batch["source"].tolist(), batch["lang"].tolist())
 
 
 def document_views(text: str = "text", source: str = "source", language: str = "lang") -> Column:
@@ -118,9 +116,6 @@ def document_views(text: str = "text", source: str = "source", language: str = "
                     F.col(language).cast("string").alias("lang"))
 
 
-WIDTHS = ((1 << BITS) + 2, SOURCES + LANGUAGES + 6)
-
-
 @dataclass(frozen=True)
 class Lesson:
     """What view number ``teacher`` taught the other: rows up to the log-odds ``low`` are poor, those from ``high`` on good."""
@@ -215,13 +210,14 @@ def _fit(rows: DataFrame, lessons: list[Lesson], mean: np.ndarray, scale: np.nda
     return weights
 
 
-def co_train(rows: DataFrame, good: float, rounds: int = 3, share: float = 0.1,
-             trust: float = 0.02) -> list[Logistic]:
+def co_train(rows: DataFrame, good: float, rounds: int = 3, share: float = 0.1, sure: float = 0.95,
+             trust: float = 0.3) -> list[Logistic]:
     """Fit both views on all of ``rows``: views, hash, and label (1, 0, or -1 for an unlabelled row).
 
     In each round each view hands over the ``share`` of the unlabelled rows it is surest of, in the classes'
-    proportions: ``good`` is the share of class 1. A taught label counts ``trust`` times as much as a given one:
-    the views err together more often than by chance, and at full weight taught errors outweigh the given labels.
+    proportions: ``good`` is the share of class 1. A view that gives some of these less than ``sure`` to be right, in
+    either class, hands over none in that round, since one class alone would shift the other view towards it. All taught
+    labels together count at most ``trust`` times as much as all given ones, however many rows have no label.
     """
     width = sum(WIDTHS)
 
@@ -238,7 +234,8 @@ def co_train(rows: DataFrame, good: float, rounds: int = 3, share: float = 0.1,
         return [Logistic(w[:-1] / s, float(w[-1] - m @ (w[:-1] / s))) for w, m, s in parts]
 
     lessons: list[Lesson] = []
-    weights = _fit(rows, lessons, mean, scale, [np.zeros(width + 1) for width in WIDTHS], trust)
+    weights = _fit(rows, lessons, mean, scale, [np.zeros(width + 1) for width in WIDTHS], 0.0)
+    limit = float(np.log(sure / (1 - sure)))
     for done in range(rounds if unlabelled else 0):
         now, before = models(weights), list(lessons)
 
@@ -254,8 +251,9 @@ def co_train(rows: DataFrame, good: float, rounds: int = 3, share: float = 0.1,
         cuts = [share * (1 - good) / left, 1 - share * good / left]
         found = rows.filter("label < 0").mapInPandas(free_odds, "by0 double, by1 double").agg(
             *(F.percentile_approx(f"by{i}", cuts, 10_000) for i in (0, 1))).first()
-        lessons += [Lesson(i, now[i], *found[i]) for i in (0, 1) if found[i]]
-        weights = _fit(rows, lessons, mean, scale, weights, trust)
+        lessons += [Lesson(i, now[i], *found[i]) for i in (0, 1) if found[i] and found[i][0] <= -limit and found[i][1] >= limit]
+        taught = (done + 1) * share * unlabelled
+        weights = _fit(rows, lessons, mean, scale, weights, min(1.0, trust * (count - unlabelled) / taught))
     return models(weights)
 
 
