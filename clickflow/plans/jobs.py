@@ -102,8 +102,8 @@ def partition_counts(spark: SparkSession, silver: str) -> DataFrame:
 def merge_into_silver(spark: SparkSession, silver: str, batch: DataFrame) -> dict:
     """Upsert raw events into an existing silver table, rewriting only changed days.
 
-    The batch is cleaned once and stacked with the silver rows of its event
-    ids; one window ranks the rows of each event id by the usual order, present rows first
+    The batch is cleaned once, and its event ids are looked up in silver. Only rows of ids that are in both are
+    compared: one window ranks the rows of each such id by the usual order, present rows first
     among equals. Days where a present row loses or a new row wins are rebuilt beside
     the table and swapped in with a dynamic partition overwrite, so all
     other day folders stay untouched. If the swap fails half-way, the rebuilt days stay, and the next merge
@@ -131,21 +131,28 @@ def _rebuild_days(spark: SparkSession, silver: str, batch: DataFrame, staging: s
     batch_path = f"{staging}/batch"
     tables.write_table(cleaning.clean_events(batch).select(*SILVER_COLUMNS), batch_path)
     incoming = tables.read_table(spark, batch_path)
-    present = current.join(incoming.select("event_id"), "event_id", "left_semi").withColumn("_new", F.lit(False))
+    # Ids alone tell which events are in both, so that whole rows of all others stay out of the joins.
+    known_path = f"{staging}/known"
+    tables.write_table(incoming.select("event_id").join(current.select("event_id"), "event_id", "left_semi"), known_path)
+    known = tables.read_table(spark, known_path)
+    present = current.join(known, "event_id", "left_semi").withColumn("_new", F.lit(False))
+    copies = incoming.join(known, "event_id", "left_semi").withColumn("_new", F.lit(True))
     order = [*survivor_order("event_timestamp", SURVIVOR_TIEBREAK), F.col("_new")]
-    ranked = present.unionByName(incoming.withColumn("_new", F.lit(True))).withColumn(
+    ranked = present.unionByName(copies).withColumn(
         "_wins", F.row_number().over(Window.partitionBy("event_id").orderBy(*order)) == 1)
     ranked_path = f"{staging}/ranked"
     tables.write_table(ranked, ranked_path)
     staged = tables.read_table(spark, ranked_path)
+    added = incoming.join(known, "event_id", "left_anti")
 
     # One value per day folder touched.
-    touched = staged.filter(F.col("_wins") == F.col("_new")).select("event_date").distinct()
+    changed = staged.filter(F.col("_wins") == F.col("_new"))
+    touched = changed.select("event_date").unionByName(added.select("event_date")).distinct()
     days = spark.createDataFrame(touched.collect(), touched.schema)
 
     in_days = day_filter(days)
-    kept = current.filter(in_days).join(staged.select("event_id"), "event_id", "left_anti")
-    rebuilt = kept.unionByName(staged.filter("_wins").select(*SILVER_COLUMNS).filter(in_days))
+    kept = current.filter(in_days).join(known, "event_id", "left_anti")
+    rebuilt = kept.unionByName(staged.filter("_wins").select(*SILVER_COLUMNS).filter(in_days)).unionByName(added)
     rows = tables.write_partitioned(rebuilt, f"{swap}/rows")
     tables.write_table(days, f"{swap}/days")
     return days, rows

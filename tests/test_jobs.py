@@ -225,3 +225,39 @@ def test_a_finished_merge_leaves_no_intermediate_tables(spark, scratch):
     merged = jobs.merge_into_silver(spark, f"{scratch}/silver", warehouse.table(spark, root, "bronze_events"))
     assert merged["rows"] and merged["days"].count()
     assert set(os.listdir(shared_root(spark).removeprefix("file:"))) == before
+
+
+def _recorded(monkeypatch, module, name):
+    """The rows written by each call of a writer, by the start of the folder's name."""
+    write, rows = getattr(module, name), {}
+
+    def run(df, path, *args, **kwargs):
+        found = write(df, path, *args, **kwargs)
+        rows.setdefault(os.path.basename(path), []).append((found, kwargs))
+        return found
+
+    monkeypatch.setattr(module, name, run)
+    return rows
+
+
+def _made_up_events(spark, *rows):
+    """Made-up raw events of one session: id, time and device."""
+    schema = ", ".join(f"{c} {'double' if c == 'price' else 'int' if c == 'quantity' else 'string'}" for c in SILVER_COLUMNS[:11])
+    events = [(i, "u", "s", time, "page_view", "p", "c", device, "x", 1.0, 1) for i, time, device in rows]
+    return spark.createDataFrame(events, schema).withColumns(
+        {"ingestion_timestamp": F.lit("2025-12-09").cast("timestamp"), "source_file": F.lit("f")})
+
+
+def test_a_merge_compares_only_events_that_are_in_both_tables(spark, scratch, monkeypatch):
+    old = _made_up_events(spark, ("a", "2025-12-01T10:00:00Z", "old"), ("b", "2025-12-02T10:00:00Z", "old"), ("c", "2025-12-03T10:00:00Z", "old"))
+    batch = _made_up_events(spark, ("b", "2025-12-01T09:00:00Z", "new"), ("c", "2025-12-04T10:00:00Z", "new"),
+                            *[(f"n{n}", "2025-12-05T10:00:00Z", "new") for n in range(5)])
+    tables.write_partitioned(cleaning.clean_events(old), f"{scratch}/silver")
+    written = _recorded(monkeypatch, tables, "write_table")
+    merged = jobs.merge_into_silver(spark, f"{scratch}/silver", batch)
+    assert [rows for rows, _ in written["ranked"]] == [4]
+    assert sorted(str(r.event_date) for r in merged["days"].collect()) == ["2025-12-01", "2025-12-02", "2025-12-05"]
+    stored = tables.read_partitioned(spark, f"{scratch}/silver").collect()
+    assert {r.event_id: (r.device, r.event_date.day) for r in stored} == {
+        "a": ("old", 1), "b": ("new", 1), "c": ("old", 3), **{f"n{n}": ("new", 5) for n in range(5)}}
+    assert len(stored) == 8
