@@ -166,7 +166,7 @@ def _put_days(spark: SparkSession, silver: str, swap: str) -> None:
         _empty_days(spark, silver, days, None, tables.read_partitioned(spark, silver).schema)
         return
     rebuilt = tables.read_partitioned(spark, rows).select(*SILVER_COLUMNS)
-    tables.write_partitioned(rebuilt, silver, dynamic=True)
+    tables.write_partitioned(rebuilt, silver, dynamic=True, rebalance=False)
     _empty_days(spark, silver, days, rows, rebuilt.schema)
 
 

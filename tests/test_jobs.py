@@ -261,3 +261,18 @@ def test_a_merge_compares_only_events_that_are_in_both_tables(spark, scratch, mo
     assert {r.event_id: (r.device, r.event_date.day) for r in stored} == {
         "a": ("old", 1), "b": ("new", 1), "c": ("old", 3), **{f"n{n}": ("new", 5) for n in range(5)}}
     assert len(stored) == 8
+
+
+def test_rebuilt_days_are_swapped_in_without_another_shuffle(spark, scratch, monkeypatch):
+    batch = _made_up_events(spark, ("a", "2025-12-01T10:00:00Z", "x"), ("b", "2025-12-02T10:00:00Z", "x"))
+    tables.write_partitioned(cleaning.clean_events(batch), f"{scratch}/stored")
+    stored, plans = tables.read_partitioned(spark, f"{scratch}/stored"), []
+    count = tables._counted
+    monkeypatch.setattr(tables, "_counted", lambda df, name: (plans.append(df._jdf.queryExecution().toString()), count(df, name))[1])
+    tables.write_partitioned(stored, f"{scratch}/spread")
+    tables.write_partitioned(stored, f"{scratch}/moved", rebalance=False)
+    assert ["Exchange" in plan for plan in plans] == [True, False]
+    written = _recorded(monkeypatch, tables, "write_partitioned")
+    jobs.merge_into_silver(spark, f"{scratch}/moved", _made_up_events(spark, ("d", "2025-12-02T11:00:00Z", "x")))
+    assert [kwargs["rebalance"] for _, kwargs in written["moved"]] == [False]
+    assert sorted(r.event_id for r in tables.read_partitioned(spark, f"{scratch}/moved").collect()) == ["a", "b", "d"]
