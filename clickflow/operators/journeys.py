@@ -25,13 +25,14 @@ def _next_steps(frequent: DataFrame) -> DataFrame:
     return frequent.select("path", tail(F.col("path")).alias("shared")).join(ends, "shared").select("path", "event_type")
 
 
-def _prolong(reached: DataFrame, steps: DataFrame, events: DataFrame) -> DataFrame:
+def _prolong(reached: DataFrame, steps: DataFrame, events: DataFrame, last: DataFrame) -> DataFrame:
     """Where each session reaches each longer path first, if it does.
 
     Every step is taken as early as possible, which leaves the most for later steps. A step may use
-    another event of the same time, if the path has not used all of its type there yet.
+    another event of the same time, if the path has not used all of its type there yet. ``last`` has the time of
+    each session's last event of a type: steps that a session cannot take any more are dropped before the search.
     """
-    wanted = reached.join(steps, "path")
+    wanted = reached.join(last, "session_id").filter("last >= at").join(steps, ["path", "event_type"])
     there = events.withColumnRenamed("event_timestamp", "at")
     used = F.size(F.filter(F.slice("path", -F.col("at_once"), F.col("at_once")), lambda step: step == F.col("event_type")))
     tried = _kept(wanted.join(there, ["session_id", "event_type", "at"], "left").withColumn(
@@ -39,7 +40,7 @@ def _prolong(reached: DataFrame, steps: DataFrame, events: DataFrame) -> DataFra
     longer = F.concat("path", F.array("event_type")).alias("path")
     stay = tried.filter("stays").select("session_id", longer, "at", (F.col("at_once") + 1).alias("at_once"))
     # A microsecond is the finest step of time.
-    go_on = tried.filter("NOT stays").withColumn("event_timestamp", F.col("at") + F.expr("INTERVAL '0.000001' SECOND"))
+    go_on = tried.filter("NOT stays AND last > at").drop("last").withColumn("event_timestamp", F.col("at") + F.expr("INTERVAL '0.000001' SECOND"))
     later = nearest_in_time(go_on, events.drop("events"), ["session_id", "event_type"], later=True).filter("match IS NOT NULL")
     return stay.unionByName(later.select("session_id", longer, F.col("match.event_timestamp").alias("at"), F.lit(1).alias("at_once")))
 
@@ -55,6 +56,7 @@ def frequent_journeys(silver: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     timed = silver.filter("event_timestamp IS NOT NULL AND session_id IS NOT NULL AND event_type IS NOT NULL")
     events = _kept(timed.groupBy("session_id", "event_type", "event_timestamp").agg(F.count(F.lit(1)).alias("events")), "journey-events")
+    last = events.groupBy("session_id", "event_type").agg(F.max("event_timestamp").alias("last"))
     total = events.select("session_id").distinct().count()
     reached = events.groupBy("session_id", F.array("event_type").alias("path")).agg(F.min("event_timestamp").alias("at")).withColumn(
         "at_once", F.lit(1))
@@ -66,4 +68,4 @@ def frequent_journeys(silver: DataFrame, min_share: float = 0.01) -> DataFrame:
         found = frequent if found is None else found.unionByName(frequent)
         if frequent.isEmpty():
             return found
-        reached = _prolong(reached, _next_steps(frequent), events)
+        reached = _prolong(reached, _next_steps(frequent), events, last)

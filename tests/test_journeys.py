@@ -9,6 +9,7 @@ from itertools import combinations, groupby, permutations, product
 
 import pytest
 
+from clickflow.operators import journeys
 from clickflow.operators.funnel import session_funnel
 from clickflow.operators.journeys import frequent_journeys
 from clickflow.plans import warehouse
@@ -55,3 +56,21 @@ def test_stages_have_as_many_sessions_as_in_the_funnel(spark):
 def test_no_events(spark):
     empty = spark.createDataFrame([], "session_id string, event_type string, event_timestamp timestamp")
     assert frequent_journeys(empty).collect() == []
+
+
+def test_steps_that_a_session_cannot_take_are_not_searched(spark, monkeypatch):
+    """Made-up sessions of one a and one later b: nothing can follow b but b itself, so three of four steps are tried."""
+    write, tried = journeys.write_table, []
+
+    def run(df, path):
+        rows = write(df, path)
+        if "journey-steps" in path:
+            tried.append(rows)
+        return rows
+
+    monkeypatch.setattr(journeys, "write_table", run)
+    start = datetime(2025, 12, 1)
+    rows = [(f"s{s}", kind, start + timedelta(hours=n)) for s in range(10) for n, kind in enumerate("ab")]
+    found = frequent_journeys(spark.createDataFrame(rows, "session_id string, event_type string, event_timestamp timestamp"))
+    assert {tuple(r.path): r.sessions for r in found.collect()} == {("a",): 10, ("b",): 10, ("a", "b"): 10}
+    assert tried[0] == 30
