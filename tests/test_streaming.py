@@ -60,6 +60,31 @@ def test_rate_limit_admits_one_file_per_batch(spark, scratch):
     assert [r["files"] for r in batch_times.collect()] == [1, 1]
 
 
+def test_lanes_take_every_file_once_whatever_its_name(spark, scratch):
+    layout = Layout(scratch)
+    os.makedirs(f"{layout.landing}/sub")
+    names = [*(f"batch-{n:02}.json" for n in range(12)), "a", "b.txt", "é.json", "x-.json", "sub/batch-03.json", "[1].json", "0^.json",
+             "Z.jsonl", "part-0-c000.json.txt"]
+
+    def land(names):
+        for name in names:
+            with open(f"{layout.landing}/{name}", "w") as out:
+                # Made-up events, one per file.
+                out.write(f'{{"event_id": "{name}"}}\n')
+
+    def run():
+        runs = ingest.ingest_in_lanes(spark, layout.landing, layout.stream_bronze, layout.stream_checkpoint)
+        assert all(n <= 1 for r in runs for _, n in r.batches)
+        stored = sorted(r.event_id for r in ingest.read_lanes(spark, layout.stream_bronze).collect())
+        return sum(r.rows > 0 for r in runs), stored
+
+    land(names[:-2])
+    assert run() == (10, sorted(names[:-2]))
+    time.sleep(1.1)
+    land(names[-3:])
+    assert run() == (2, sorted(names))
+
+
 def test_stream_and_batch_bronze_agree_on_event_fields(spark, scratch):
     from clickflow.plans import jobs
 
