@@ -7,6 +7,7 @@ import os
 import shutil
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickflow.model import SILVER_COLUMNS
@@ -85,6 +86,28 @@ def test_lanes_take_every_file_once_whatever_its_name(spark, scratch):
     assert run() == (2, sorted(names))
 
 
+def test_a_failed_lane_goes_on_where_it_was(spark, scratch):
+    layout = Layout(scratch)
+    os.makedirs(layout.landing)
+    for n in range(3):
+        with open(f"{layout.landing}/{n}.json", "w") as out:
+            # Made-up events, one per file.
+            out.write(f'{{"event_id": "{n}"}}\n')
+    blocked = ingest.lane_folders(layout.stream_bronze)[1]
+    os.makedirs(layout.stream_bronze)
+    open(blocked, "w").close()
+
+    def run():
+        ingest.ingest_in_lanes(spark, layout.landing, layout.stream_bronze, layout.stream_checkpoint)
+
+    with pytest.raises(Exception):
+        run()
+    os.remove(blocked)
+    run()
+    run()
+    assert sorted(r.event_id for r in ingest.read_lanes(spark, layout.stream_bronze).collect()) == ["0", "1", "2"]
+
+
 def test_stream_and_batch_bronze_agree_on_event_fields(spark, scratch):
     from clickflow.plans import jobs
 
