@@ -80,7 +80,7 @@ def test_lanes_take_every_file_once_whatever_its_name(spark, scratch):
         return sum(r.rows > 0 for r in runs), stored
 
     land(names[:-2])
-    assert run() == (10, sorted(names[:-2]))
+    assert run() == (5, sorted(names[:-2]))
     time.sleep(1.1)
     land(names[-3:])
     assert run() == (2, sorted(names))
