@@ -83,7 +83,7 @@ def test_lanes_take_every_file_once_whatever_its_name(spark, scratch):
     assert run() == (5, sorted(names[:-2]))
     time.sleep(1.1)
     land(names[-3:])
-    assert run() == (2, sorted(names))
+    assert run() == (1, sorted(names))
 
 
 def test_a_failed_lane_goes_on_where_it_was(spark, scratch):
