@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickflow.model import SILVER_COLUMNS
 from clickflow.operators import cleaning, metrics
 from clickflow.plans.layout import Layout
+from clickflow.session import light_stream_logs
 from clickflow.sources import tables
 from clickflow.streaming import aggregates, clean, ingest
 from tests.conftest import assert_same_rows
@@ -61,6 +62,27 @@ def test_rate_limit_admits_one_file_per_batch(spark, scratch):
     assert [r["files"] for r in batch_times.collect()] == [1, 1]
 
 
+def test_ingestion_time_stays_out_of_the_code_that_parses_lines(spark, scratch):
+    """Spark writes the time into the code, so it would compile that code anew for every micro-batch."""
+    layout = Layout(scratch)
+    land_dirty_files(layout.landing)
+    query = ingest.append_stream(ingest.read_tagged_stream(spark, layout.landing), layout.stream_bronze, layout.stream_checkpoint)
+    assert ingest.drain(query).rows == 19
+    tagging, parsing = query._jsq.explainInternal(False).split("CollectMetrics")
+    assert "ingestion_timestamp" in tagging and "from_json" in parsing
+    assert "ingestion_timestamp" not in parsing
+
+
+def test_light_logs_last_only_while_streams_run(spark, scratch):
+    layout, key = Layout(scratch), "spark.sql.streaming.checkpointFileManagerClass"
+    with light_stream_logs(spark, layout.stream_checkpoint):
+        mine = spark.conf.get(key)
+        with light_stream_logs(spark, layout.stream_checkpoint):
+            pass
+        assert spark.conf.get(key) == mine
+    assert spark.conf.get(key, None) is None
+
+
 def test_lanes_take_every_file_once_whatever_its_name(spark, scratch):
     layout = Layout(scratch)
     os.makedirs(f"{layout.landing}/sub")
