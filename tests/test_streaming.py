@@ -83,6 +83,12 @@ def test_light_logs_last_only_while_streams_run(spark, scratch):
     assert spark.conf.get(key, None) is None
 
 
+def test_micro_batches_of_all_lanes_have_numbers_of_their_own():
+    first, later = ([ingest.StreamRun([(0, 7), (1, 5)]), ingest.StreamRun([(0, 3)])], [ingest.StreamRun([(2, 1)]), ingest.StreamRun([(1, 4)])])
+    numbers = ingest.numbered_batches(first) + ingest.numbered_batches(later)
+    assert sorted(numbers) == [(0, 7), (1, 3), (2, 5), (3, 4), (4, 1)]
+
+
 def test_lanes_take_every_file_once_whatever_its_name(spark, scratch):
     layout = Layout(scratch)
     os.makedirs(f"{layout.landing}/sub")
